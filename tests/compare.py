@@ -50,7 +50,7 @@ def json_norm(text):
     """JSON text compared as parsed JSON."""
     if text is None:
         return None
-    return json.dumps(json.loads(text), sort_keys=True)
+    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
 
 
 def duck(base_dir: str, sql: str, tables=TABLES):
