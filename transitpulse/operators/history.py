@@ -30,3 +30,47 @@ def index_documents(log: DataFrame) -> DataFrame:
     for c in POSITION_COLUMNS:
         cols.append(geo_point_or_null("longitude", "latitude").alias(c) if c == "coordinates" else F.col(c))
     return rows.select(*cols)
+
+
+# JSON text written for instants: ISO-8601 to the microsecond, with offset.
+ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def _resource() -> F.Column:
+    def rel(name):
+        return F.struct(F.when(F.col(name).isNotNull(), F.struct(F.col(name).alias("id"))).alias("data")).alias(name)
+
+    attrs = F.struct(
+        *[
+            F.col(c)
+            for c in (
+                "bearing",
+                "current_status",
+                "current_stop_sequence",
+                "label",
+                "latitude",
+                "longitude",
+                "speed",
+                "updated_at",
+            )
+        ]
+    ).alias("attributes")
+    return F.struct(F.col("id"), F.col("type"), attrs, F.struct(rel("route"), rel("stop"), rel("trip")).alias("relationships"))
+
+
+def encode_positions(rows: DataFrame) -> DataFrame:
+    """Position rows back to feed envelopes ``(seq, timestamp, value)``.
+
+    ``reset`` rows become a one-element snapshot array, ``remove`` rows carry
+    only ``id`` and ``type``, other rows one full resource. Null ids give a
+    relationship with null ``data``, as the feed sends them.
+    """
+    opts = {"timestampFormat": ISO_INSTANT, "ignoreNullFields": "false"}
+    resource = F.to_json(_resource(), opts)
+    data = (
+        F.when(F.col("event") == "reset", F.concat(F.lit("["), resource, F.lit("]")))
+        .when(F.col("event") == "remove", F.to_json(F.struct("id", "type"), opts))
+        .otherwise(resource)
+    )
+    value = F.to_json(F.struct(F.col("event"), F.parse_json(data).alias("data")), opts)
+    return rows.select("seq", "timestamp", value.cast("binary").alias("value"))

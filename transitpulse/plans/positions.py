@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse import schemas
-from transitpulse.operators import activity, history, trips
+from transitpulse.operators import activity, decode, history, trips
 from transitpulse.session import new_run_dir
 from transitpulse.sources import tables
 from transitpulse.sources.index import read_index, write_index
@@ -101,3 +101,16 @@ def trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 def trip_distance_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance per trip and service date."""
     return trips.trip_distance_by_day(tables.position_log(spark, base_dir))
+
+
+def message_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position history encoded as feed messages and decoded again.
+
+    Every ``reset``/``update`` row must come back unchanged; a ``remove``
+    keeps its identity and nothing else.
+    """
+    log = history.compact_history(tables.position_log(spark, base_dir))
+    log = log.where(F.col("event").isin(*decode.ACCEPTED_EVENTS))
+    messages = history.encode_positions(log)
+    decoded = decode.decode_positions(messages, ["seq"])
+    return decoded.select("seq", *schemas.POSITION_COLUMNS)
