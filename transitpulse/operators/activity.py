@@ -13,8 +13,13 @@ STATUS_SLIDE = "15 seconds"
 
 
 def observations(log: DataFrame) -> DataFrame:
-    """Position history rows that count as observations: not ``remove``, each ``seq`` once."""
-    return log.where(F.col("event") != "remove").dropDuplicates(["seq"])
+    """Position history rows that count as observations: not ``remove``, each ``seq`` once.
+
+    Replays of a ``seq`` are identical rows, so a full-row ``distinct`` over
+    the columns the caller kept (``seq`` among them) keeps one of each, as a
+    hash aggregate.
+    """
+    return log.where(F.col("event") != "remove").distinct()
 
 
 def position_counts(positions: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitpulse.functions.geo import geo_point
 from transitpulse.schemas import POSITION_COLUMNS, RESOURCE
@@ -112,6 +113,29 @@ def flatten_positions(resources: DataFrame, keep: Sequence[str] = ()) -> DataFra
     return resources.select(*keep, *cols)
 
 
+_TYPED_OBJECT = T.StructType([T.StructField("event", T.StringType()), T.StructField("data", RESOURCE)])
+_TYPED_ARRAY = T.StructType([T.StructField("event", T.StringType()), T.StructField("data", T.ArrayType(RESOURCE))])
+
+
+def _indexed(resources: Column) -> Column:
+    """``array<resource>`` to ``array<struct<pos, resource>>`` without JSON-null elements."""
+    pairs = F.transform(resources, lambda r, i: F.struct(i.cast("int").alias("pos"), r.alias("resource")))
+    return F.filter(pairs, lambda p: p["resource"].isNotNull())
+
+
+def _object_elements(data: Column) -> Column:
+    """Object elements of a variant ``data`` with their index, each parsed with the typed schema."""
+    elems = _elements(data)
+    pairs = F.transform(
+        elems,
+        lambda e, i: F.when(
+            F.to_json(e).startswith("{"),
+            F.struct(i.cast("int").alias("pos"), F.from_json(F.to_json(e), RESOURCE).alias("resource")),
+        ),
+    )
+    return F.filter(pairs, lambda p: p.isNotNull())
+
+
 def decode_positions(
     records: DataFrame,
     keep: Sequence[str] = (),
@@ -121,10 +145,28 @@ def decode_positions(
 
     Output: ``keep`` columns, ``pos`` and the 16 position columns. Works on
     streaming frames; it neither deduplicates nor reorders.
+
+    The common shapes are parsed once, straight into the typed schema: an
+    object ``data`` (updates and removals) and an array of objects (resets).
+    Only other shapes (a string, null, or an array mixing objects with other
+    values) take the slower element-by-element path, which yields a row for
+    each object element and nothing for the rest.
     """
     keep = list(keep)
-    env = filter_events(parse_envelope(records, keep), events)
-    res = expand_resources(env, keep)
+    text = value_text()
+    as_object = F.from_json(text, _TYPED_OBJECT)
+    rows = records.select(*keep, "timestamp", text.alias("_text"), as_object.alias("_o")).where(
+        F.col("_o.event").isin(list(events))
+    )
+    as_array = F.from_json(F.col("_text"), _TYPED_ARRAY)["data"]
+    other = _object_elements(F.from_json(F.col("_text"), "data variant")["data"])
+    elements = F.when(
+        F.col("_o.data").isNotNull(),
+        F.array(F.struct(F.lit(0).alias("pos"), F.col("_o.data").alias("resource"))),
+    ).otherwise(F.coalesce(_indexed(as_array), other))
+    res = rows.select(
+        *keep, "timestamp", F.col("_o.event").alias("event"), F.inline(elements)
+    )
     return flatten_positions(res, [*keep, "pos"])
 
 

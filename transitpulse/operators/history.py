@@ -12,10 +12,11 @@ from transitpulse.schemas import POSITION_COLUMNS
 def compact_history(log: DataFrame) -> DataFrame:
     """Each ``seq`` once: an at-least-once sink writes replays as identical copies.
 
-    One hash shuffle on ``seq``; a sequence number has at most a handful of
-    copies, so no key is hot.
+    Copies are identical rows, so a full-row ``distinct`` keeps one of each:
+    a hash aggregate with a map-side combine and one shuffle. A sequence
+    number has at most a handful of copies, so no key is hot.
     """
-    return log.dropDuplicates(["seq"])
+    return log.distinct()
 
 
 def index_documents(log: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from transitpulse import schemas
 from transitpulse.operators import activity, decode, history, trips
-from transitpulse.session import new_run_dir
+from transitpulse.session import new_run_dir, spread
 from transitpulse.sources import tables
 from transitpulse.sources.index import read_index, write_index
 from transitpulse.sources.snapshots import read_position_counts, write_position_counts
@@ -42,7 +42,8 @@ def index_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def position_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observation counts per trip and exact position."""
-    return activity.position_counts(activity.observations(tables.position_log(spark, base_dir)))
+    log = tables.position_log(spark, base_dir).select("seq", "event", "trip", "longitude", "latitude")
+    return activity.position_counts(activity.observations(log))
 
 
 def snapshot_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,6 +112,6 @@ def message_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     log = history.compact_history(tables.position_log(spark, base_dir))
     log = log.where(F.col("event").isin(*decode.ACCEPTED_EVENTS))
-    messages = history.encode_positions(log)
+    messages = history.encode_positions(spread(log))
     decoded = decode.decode_positions(messages, ["seq"])
     return decoded.select("seq", *schemas.POSITION_COLUMNS)

@@ -34,8 +34,15 @@ RECORD_KEY = schemas.RECORD_KEY
 POSITION_KEY = [*RECORD_KEY, "pos"]
 
 
-def decoded(records: DataFrame) -> DataFrame:
-    """Stream of positions, keyed by (topic, partition, offset, pos)."""
+def decoded(records: DataFrame, spread: int | None = None) -> DataFrame:
+    """Stream of positions, keyed by (topic, partition, offset, pos).
+
+    ``spread`` repartitions records round-robin before decoding, for sources
+    with fewer partitions than cores (Kafka's ``minPartitions`` does the same
+    at the source).
+    """
+    if spread:
+        records = records.repartition(spread)
     return decode.decode_positions(records, RECORD_KEY)
 
 
@@ -50,6 +57,7 @@ def position_index_stream(
     checkpoint: str,
     fmt: str = "org.elasticsearch.spark.sql",
     trigger: dict | None = None,
+    spread: int | None = None,
     **options: str,
 ) -> StreamingQuery:
     """Append every decoded position to the positions index.
@@ -64,7 +72,7 @@ def position_index_stream(
         write_index(docs, target, "doc_id", fmt=fmt, batch_id=batch_id, **options)
 
     return (
-        decoded(records)
+        decoded(records, spread)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
@@ -72,13 +80,15 @@ def position_index_stream(
     )
 
 
-def history_stream(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def history_stream(
+    records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, spread: int | None = None
+) -> StreamingQuery:
     """Append decoded positions, each record once, to Parquet partitioned by UTC day.
 
     The file sink commits each micro-batch atomically through its log, so a
     restart neither loses nor repeats rows.
     """
-    rows = decoded(records).dropDuplicates(POSITION_KEY).withColumn("day", utc_date("timestamp"))
+    rows = decoded(records, spread).dropDuplicates(POSITION_KEY).withColumn("day", utc_date("timestamp"))
     return (
         rows.writeStream.format("parquet")
         .partitionBy("day")
@@ -90,8 +100,8 @@ def history_stream(records: DataFrame, path: str, checkpoint: str, trigger: dict
     )
 
 
-def _observations(records: DataFrame) -> DataFrame:
-    return decoded(records).where(F.col("event") != "remove").dropDuplicates(POSITION_KEY)
+def _observations(records: DataFrame, spread: int | None = None) -> DataFrame:
+    return decoded(records, spread).where(F.col("event") != "remove").dropDuplicates(POSITION_KEY)
 
 
 def count_snapshot_stream(
@@ -101,6 +111,7 @@ def count_snapshot_stream(
     checkpoint: str,
     name: str = "position_counts_live",
     trigger: dict | None = None,
+    spread: int | None = None,
 ) -> StreamingQuery:
     """Cumulative counts per (trip, longitude, latitude), published at every trigger.
 
@@ -109,7 +120,7 @@ def count_snapshot_stream(
     snapshot with it. A trigger without input runs no batch and writes
     nothing.
     """
-    counts = activity.position_counts(_observations(records))
+    counts = activity.position_counts(_observations(records, spread))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -142,6 +153,7 @@ def status_publication_stream(
     trigger: dict | None = None,
     length: str = activity.STATUS_WINDOW,
     slide: str = activity.STATUS_SLIDE,
+    spread: int | None = None,
     **options: str,
 ) -> StreamingQuery:
     """Sliding status counts, with the newest closed window published at every trigger.
@@ -151,7 +163,7 @@ def status_publication_stream(
     before the batch started go to the index, one document per (status,
     window start), replacing earlier versions.
     """
-    counts = activity.status_counts(_observations(records), length, slide)
+    counts = activity.status_counts(_observations(records, spread), length, slide)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         as_of = dt.datetime.now(dt.timezone.utc)
