@@ -43,6 +43,10 @@ def parse_envelope(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     ``malformed`` is true when the value is null, not UTF-8, or not one
     complete JSON object; such records get null ``event`` and ``data``.
+
+    The envelope columns come out of a generator: a later filter on them (an
+    event name, say) then stays above the parse instead of being rewritten
+    into a second parse below it.
     """
     text = value_text()
     env = F.from_json(text, ENVELOPE_SCHEMA, _ENVELOPE_OPTIONS)
@@ -52,13 +56,12 @@ def parse_envelope(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         | F.col(f"_env.{_CORRUPT}").isNotNull()
         | ~F.ltrim(F.col("_text")).startswith("{")
     )
-    return parsed.select(
-        *keep,
-        "timestamp",
+    fields = F.struct(
         F.when(~malformed, F.col("_env.event")).alias("event"),
         F.when(~malformed, F.col("_env.data")).alias("data"),
         malformed.alias("malformed"),
     )
+    return parsed.select(*keep, "timestamp", F.inline(F.array(fields)))
 
 
 def data_json(data: str | Column = "data") -> Column:
@@ -67,9 +70,14 @@ def data_json(data: str | Column = "data") -> Column:
     return F.when(~F.is_variant_null(data), F.to_json(data))
 
 
+def accepted(events: Sequence[str] = ACCEPTED_EVENTS, event: str = "event") -> Column:
+    """True when the event name is exactly one of ``events``; false for null."""
+    return F.coalesce(F.col(event).isin(list(events)), F.lit(False))
+
+
 def filter_events(envelopes: DataFrame, events: Sequence[str] = ACCEPTED_EVENTS) -> DataFrame:
     """Envelopes whose event name is exactly one of ``events`` (case and blanks count)."""
-    return envelopes.where(F.col("event").isin(list(events)))
+    return envelopes.where(accepted(events))
 
 
 def _elements(data: Column) -> Column:
@@ -77,25 +85,28 @@ def _elements(data: Column) -> Column:
     return F.coalesce(F.try_variant_get(data, "$", "array<variant>"), F.array(data))
 
 
-def expand_resources(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per object element of ``data``: ``pos`` (0-based) and ``resource``.
+def _object_elements(data: Column) -> Column:
+    """Object elements of a variant ``data`` with their index, parsed with the typed schema.
 
     An array gives its object elements, an object gives itself at ``pos`` 0;
     strings (even ones holding JSON), numbers, nulls and empty arrays give
-    nothing.
+    nothing. Each element is serialised once.
     """
-    exploded = envelopes.select(
-        *keep, "timestamp", "event", F.posexplode(_elements(F.col("data"))).alias("pos", "_elem")
-    ).withColumn("_elem_json", F.to_json("_elem"))
-    return exploded.where(F.col("_elem_json").startswith("{")).select(
-        *keep,
-        "timestamp",
-        "event",
-        F.col("pos").cast("int").alias("pos"),
-        F.from_json("_elem_json", RESOURCE).alias("resource"),
+    texts = F.transform(_elements(data), lambda e, i: F.struct(i.cast("int").alias("pos"), F.to_json(e).alias("j")))
+    objects = F.filter(texts, lambda t: t["j"].startswith("{"))
+    return F.transform(
+        objects, lambda t: F.struct(t["pos"].alias("pos"), F.from_json(t["j"], RESOURCE).alias("resource"))
     )
 
 
+def expand_resources(
+    envelopes: DataFrame, keep: Sequence[str] = (), events: Sequence[str] = ACCEPTED_EVENTS
+) -> DataFrame:
+    """One row per object element of ``data`` of an accepted event: ``pos`` (0-based) and ``resource``."""
+    elements = F.when(accepted(events), _object_elements(F.col("data")))
+    return envelopes.select(*keep, "timestamp", "event", F.inline(elements))
+
+
 def flatten_positions(resources: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The flat 16-column position record (plus ``keep`` columns first)."""
     attrs = "resource.attributes"
@@ -123,19 +134,6 @@ def _indexed(resources: Column) -> Column:
     return F.filter(pairs, lambda p: p["resource"].isNotNull())
 
 
-def _object_elements(data: Column) -> Column:
-    """Object elements of a variant ``data`` with their index, each parsed with the typed schema."""
-    elems = _elements(data)
-    pairs = F.transform(
-        elems,
-        lambda e, i: F.when(
-            F.to_json(e).startswith("{"),
-            F.struct(i.cast("int").alias("pos"), F.from_json(F.to_json(e), RESOURCE).alias("resource")),
-        ),
-    )
-    return F.filter(pairs, lambda p: p.isNotNull())
-
-
 def decode_positions(
     records: DataFrame,
     keep: Sequence[str] = (),
@@ -150,23 +148,25 @@ def decode_positions(
     object ``data`` (updates and removals) and an array of objects (resets).
     Only other shapes (a string, null, or an array mixing objects with other
     values) take the slower element-by-element path, which yields a row for
-    each object element and nothing for the rest.
+    each object element and nothing for the rest. The event check is part of
+    the generator, not a filter, so the optimizer has no predicate to copy
+    below the parse.
     """
     keep = list(keep)
-    text = value_text()
-    as_object = F.from_json(text, _TYPED_OBJECT)
-    rows = records.select(*keep, "timestamp", text.alias("_text"), as_object.alias("_o")).where(
-        F.col("_o.event").isin(list(events))
-    )
+    rows = records.select(
+        *keep, "timestamp", value_text().alias("_text")
+    ).select(*keep, "timestamp", "_text", F.from_json(F.col("_text"), _TYPED_OBJECT).alias("_o"))
     as_array = F.from_json(F.col("_text"), _TYPED_ARRAY)["data"]
     other = _object_elements(F.from_json(F.col("_text"), "data variant")["data"])
-    elements = F.when(
-        F.col("_o.data").isNotNull(),
-        F.array(F.struct(F.lit(0).alias("pos"), F.col("_o.data").alias("resource"))),
-    ).otherwise(F.coalesce(_indexed(as_array), other))
-    res = rows.select(
-        *keep, "timestamp", F.col("_o.event").alias("event"), F.inline(elements)
+    elements = (
+        F.when(~accepted(events, "_o.event"), F.lit(None))
+        .when(
+            F.col("_o.data").isNotNull(),
+            F.array(F.struct(F.lit(0).alias("pos"), F.col("_o.data").alias("resource"))),
+        )
+        .otherwise(F.coalesce(_indexed(as_array), other))
     )
+    res = rows.select(*keep, "timestamp", F.col("_o.event").alias("event"), F.inline(elements))
     return flatten_positions(res, [*keep, "pos"])
 
 
@@ -186,7 +186,9 @@ def reject_reasons(
     kind_ok = F.coalesce(F.to_json("data").substr(1, 1).isin("{", "["), F.lit(False))
     reason = (
         F.when(F.col("malformed"), F.lit("malformed"))
-        .when(~F.coalesce(F.col("event").isin(list(events)), F.lit(False)), F.lit("unknown_event"))
+        .when(~accepted(events), F.lit("unknown_event"))
         .when(~kind_ok, F.lit("bad_payload"))
     )
-    return env.select(*keep, "timestamp", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # Rejects come out of a generator so that no filter repeats the checks.
+    only_rejects = F.when(reason.isNotNull(), F.array(F.struct(reason.alias("reason"))))
+    return env.select(*keep, "timestamp", F.inline(only_rejects))

@@ -41,7 +41,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     env = frames.select(
         *FRAME_KEY, F.col("received_at").alias("timestamp"), "event", F.parse_json("data").alias("data")
     )
-    res = decode.expand_resources(decode.filter_events(env), FRAME_KEY)
+    res = decode.expand_resources(env, FRAME_KEY)
     return decode.flatten_positions(res, [*FRAME_KEY, "pos"])
 
 

@@ -50,6 +50,9 @@ def spread(df):
     is repartitioned round-robin to the default parallelism. An input that
     already has enough splits (any large table) is returned unchanged, and
     streams are left to their source's partitioning.
+
+    Apply it to a scan, never after a shuffle: counting the partitions of a
+    shuffled adaptive plan would run that shuffle.
     """
     if df.isStreaming:
         return df
