@@ -76,6 +76,25 @@ def latest_closed_window(counts: DataFrame, as_of=None) -> DataFrame:
     return closed.join(F.broadcast(newest), F.col("window_end") == F.col("_newest")).drop("_newest")
 
 
+def latest_positions(log: DataFrame) -> DataFrame:
+    """The newest located observation of every vehicle, by (updated_at, seq).
+
+    ``max_by`` aggregates partially on the map side, so a vehicle that sends a
+    large share of all rows costs one row per task in the shuffle. Replayed
+    copies are identical, so whichever copy wins is the same row.
+    """
+    located = log.where(
+        (F.col("event") != "remove")
+        & F.col("id").isNotNull()
+        & F.col("updated_at").isNotNull()
+        & F.col("latitude").isNotNull()
+        & F.col("longitude").isNotNull()
+    )
+    cols = ["seq", "updated_at", "latitude", "longitude", "bearing", "speed", "current_status", "label", "route", "trip"]
+    newest = F.max_by(F.struct(*cols), F.struct("updated_at", "seq"))
+    return located.groupBy("id").agg(newest.alias("_p")).select("id", *[F.col(f"_p.{c}").alias(c) for c in cols])
+
+
 def status_counts_before(
     positions: DataFrame,
     as_of,

@@ -81,6 +81,11 @@ def latest_closed_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.latest_closed_window(counts, REPORT_AS_OF)
 
 
+def vehicle_latest_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every vehicle was last seen: the live map layer."""
+    return activity.latest_positions(tables.position_log(spark, base_dir))
+
+
 def trip_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consecutive legs of every trip with their rounded length."""
     return trips.trip_legs(tables.position_log(spark, base_dir))
