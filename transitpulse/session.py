@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -14,22 +13,22 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, snapshots and written tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. When that is unset,
-    which only happens in local sessions such as tests, a fresh folder is
-    made and recorded in the session so that later calls agree.
+    The cluster names it in ``spark.checkpoint.dir``; a folder set with
+    ``SparkContext.setCheckpointDir`` also serves. When neither is set, which
+    only happens in local sessions such as tests, a fresh folder is made and
+    set as the context's checkpoint folder so that later calls agree.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} must name a shared folder on a cluster (master {master})"
-        )
-    folder = tempfile.mkdtemp(prefix="transitpulse-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
-    return folder
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster (master {sc.master})")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="transitpulse-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
