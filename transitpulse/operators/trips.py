@@ -77,19 +77,21 @@ def legs(
     group_cols: Sequence[str],
     order_cols: Sequence[str],
     id_col: str | None = None,
+    prev_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Consecutive legs within each group, with their rounded length.
 
     ``points`` carries ``group_cols``, ``order_cols`` (a total order within a
     group), ``latitude``, ``longitude`` and the segment column. Returns
-    group columns, the later point's order columns, ``prev_<id_col>``,
+    group columns, the later point's order columns, ``prev_<id_col>`` and
+    ``prev_<c>`` for each of ``prev_cols`` (order columns of the earlier point),
     ``lat1, lon1`` (earlier point), ``lat2, lon2`` (later point), ``leg_km``
     and ``leg_hundredths``.
     """
     values = ["latitude", "longitude"]
     pairs = consecutive_pairs(points, group_cols, SEGMENT, order_cols, values)
     km = haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")
-    extra = [F.col(f"prev_{id_col}")] if id_col else []
+    extra = [F.col(f"prev_{c}") for c in ([id_col] if id_col else []) + list(prev_cols)]
     return pairs.select(
         *group_cols,
         *order_cols,
@@ -132,7 +134,7 @@ def trip_distance_by_day(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> Data
     Schedule trip ids recur every day, so a trip's legs never cross from one
     service date to the next.
     """
-    pts = history_points(with_service_date(log.where(F.col("updated_at").isNotNull())), ("trip", "service_date"), seconds)
+    pts = history_points(with_service_date(log), ("trip", "service_date"), seconds)
     return total_distance(legs(pts, ["trip", "service_date"], ["updated_at", "seq"]), ["trip", "service_date"])
 
 
@@ -154,6 +156,37 @@ def trip_trajectories(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFra
     ).withColumn("n_points", F.size("points").cast("long"))
 
 
+def trip_speed_profile(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Speeds implied by each trip's legs, for spotting bad fixes.
+
+    Per trip with at least one leg: ``n_legs``, ``total_distance_km`` (rounded
+    legs summed), ``duration_s`` from first to last point, ``avg_speed_kmh``
+    (null when the trip took no time) and ``max_leg_speed_kmh`` over legs
+    with a positive time gap (null when there is none). A fix far off the
+    route shows up as an impossible maximum.
+    """
+    pts = history_points(log, ("trip",), seconds)
+    leg = legs(pts, ["trip"], ["updated_at", "seq"], prev_cols=["updated_at"])
+    gap = (F.unix_micros("updated_at") - F.unix_micros("prev_updated_at")) / F.lit(1_000_000.0)
+    leg = leg.withColumn("_gap", gap)
+    speed = F.when(F.col("_gap") > 0, F.col("leg_km") * 3600 / F.col("_gap"))
+    per_trip = leg.groupBy("trip").agg(
+        F.count(F.lit(1)).alias("n_legs"),
+        F.sum("leg_hundredths").alias("_h"),
+        F.sum("_gap").alias("duration_s"),
+        F.max(speed).alias("max_leg_speed_kmh"),
+    )
+    km = F.col("_h") / 100
+    return per_trip.select(
+        "trip",
+        "n_legs",
+        km.alias("total_distance_km"),
+        "duration_s",
+        F.when(F.col("duration_s") > 0, km * 3600 / F.col("duration_s")).alias("avg_speed_kmh"),
+        "max_leg_speed_kmh",
+    )
+
+
 def distance_from_points(
     points: DataFrame,
     group_cols: Sequence[str],

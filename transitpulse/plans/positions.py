@@ -104,6 +104,11 @@ def trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_index(spark, target, "trip", schemas.TRIP_DISTANCE)
 
 
+def trip_speed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average and top leg speed of every trip, for spotting bad fixes."""
+    return trips.trip_speed_profile(tables.position_log(spark, base_dir))
+
+
 def trip_distance_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance per trip and service date."""
     return trips.trip_distance_by_day(tables.position_log(spark, base_dir))
