@@ -154,28 +154,51 @@ def status_publication_stream(
     length: str = activity.STATUS_WINDOW,
     slide: str = activity.STATUS_SLIDE,
     spread: int | None = None,
+    watermark: str | None = None,
     **options: str,
 ) -> StreamingQuery:
     """Sliding status counts, with the newest closed window published at every trigger.
 
-    The complete counts are kept in the serving table (``global_temp.<name>``).
-    At each micro-batch, the rows of the newest window that ended strictly
-    before the batch started go to the index, one document per (status,
-    window start), replacing earlier versions.
+    By default every count is kept and the whole result is re-emitted (complete
+    mode): late rows always count, and state grows with the number of
+    windows. The complete counts are kept in the serving table
+    (``global_temp.<name>``). At each micro-batch, the rows of the newest
+    window that ended strictly before the batch started go to the index, one
+    document per (status, window start), replacing earlier versions.
+
+    With ``watermark`` (a delay such as ``"2 hours"``) the job trades late
+    rows for bounded state: rows later than the delay are dropped, each
+    window is emitted once when the watermark passes its end (append mode),
+    and its state is then removed. The serving table collects the finished
+    windows.
     """
-    counts = activity.status_counts(_observations(records, spread), length, slide)
+    if watermark is None:
+        counts = activity.status_counts(_observations(records, spread), length, slide)
+        mode = "complete"
+    else:
+        rows = (
+            decoded(records, spread)
+            .where(F.col("event") != "remove")
+            .withWatermark("timestamp", watermark)
+            .dropDuplicatesWithinWatermark(POSITION_KEY)
+        )
+        counts = activity.status_counts(rows, length, slide)
+        mode = "append"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         as_of = dt.datetime.now(dt.timezone.utc)
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(serving_path)
-        current = spark.read.schema(schemas.STATUS_COUNTS).parquet(serving_path)
+        if watermark is None:
+            batch.write.mode("overwrite").parquet(serving_path)
+        else:
+            batch.write.mode("overwrite").parquet(f"{serving_path}/batch={batch_id}")
+        current = spark.read.schema(schemas.STATUS_COUNTS).parquet(serving_path).select(*schemas.STATUS_COUNTS.names)
         latest = activity.latest_closed_window(current, as_of).withColumn("doc_id", status_doc_id())
         write_index(latest, index_target, "doc_id", fmt=fmt, batch_id=batch_id, **options)
         serve_path(spark, name, serving_path)
 
     return (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode(mode)
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
