@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitpulse import schemas
 from transitpulse.session import table_path
@@ -33,3 +34,17 @@ def sse_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def count_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headerless count snapshots, one row per CSV line, fields as text."""
     return read_table(spark, base_dir, "count_snapshots", schemas.COUNT_SNAPSHOT_LINES)
+
+
+def position_history(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """The day-partitioned history written by the consumer stream.
+
+    ``first_day`` and ``last_day`` (dates or ISO text, inclusive) become
+    partition filters, so folders of other days are never listed or read.
+    """
+    df = spark.read.parquet(path)
+    if first_day is not None:
+        df = df.where(F.col("day") >= F.lit(first_day).cast("date"))
+    if last_day is not None:
+        df = df.where(F.col("day") <= F.lit(last_day).cast("date"))
+    return df
