@@ -138,17 +138,32 @@ def trip_distance_by_day(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> Data
     return total_distance(legs(pts, ["trip", "service_date"], ["updated_at", "seq"]), ["trip", "service_date"])
 
 
+def trajectory_segments(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Each trip's points in order, one row per trip and time segment.
+
+    Returns ``(trip, segment_start, points)``. No row grows with the whole
+    trip, so a map layer over very long trips should read this form.
+    """
+    pts = history_points(log, ("trip",), seconds)
+    point = F.struct("updated_at", "seq", "latitude", "longitude")
+    return pts.groupBy("trip", SEGMENT).agg(F.sort_array(F.collect_list(point)).alias("points")).select(
+        "trip",
+        F.timestamp_micros(F.col(SEGMENT) * F.lit(seconds * 1_000_000)).alias("segment_start"),
+        "points",
+    )
+
+
 def trip_trajectories(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Each trip's points in (updated_at, seq) order: the data behind the map.
 
     Points are first gathered and sorted per time segment, in parallel; the
-    per-trip step only concatenates the sorted segment lists in order.
+    per-trip step only concatenates the sorted segment lists in order. The
+    result holds a whole trip in one row; :func:`trajectory_segments` is the
+    bounded form.
     """
-    pts = history_points(log, ("trip",), seconds)
-    point = F.struct("updated_at", "seq", "latitude", "longitude")
-    per_segment = pts.groupBy("trip", SEGMENT).agg(F.sort_array(F.collect_list(point)).alias("pts"))
+    per_segment = trajectory_segments(log, seconds).withColumnRenamed("points", "pts")
     per_trip = per_segment.groupBy("trip").agg(
-        F.sort_array(F.collect_list(F.struct(F.col(SEGMENT).alias("s"), F.col("pts")))).alias("segs")
+        F.sort_array(F.collect_list(F.struct(F.col("segment_start").alias("s"), F.col("pts")))).alias("segs")
     )
     return per_trip.select(
         "trip",
