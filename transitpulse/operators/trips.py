@@ -214,5 +214,5 @@ def distance_from_points(
     group), ``latitude`` and ``longitude``; ``segment`` must not decrease
     along the order. Null coordinates must already be removed.
     """
-    pts = points.withColumn(SEGMENT, segment)
+    pts = points.withColumn(SEGMENT, segment).repartition(*group_cols, SEGMENT)
     return total_distance(legs(pts, list(group_cols), list(order_cols)), list(group_cols))
