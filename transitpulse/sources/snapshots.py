@@ -22,5 +22,9 @@ def write_position_counts(counts: DataFrame, path: str, mode: str = "overwrite")
 
 
 def read_position_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headerless count snapshot with its declared schema."""
+    """Read a headerless count snapshot with its declared schema.
+
+    An empty field reads back as null; CSV has no way to tell an empty trip
+    text from a missing one.
+    """
     return spark.read.schema(POSITION_COUNTS_CSV).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
