@@ -2,15 +2,22 @@
 
 A message value is a UTF-8 JSON envelope ``{"event": name, "data": ...}``.
 ``data`` is an array of vehicle resources for a ``reset`` snapshot and a
-single resource otherwise. Decoding works on batch and streaming frames
-alike:
-
-1. the envelope is parsed once, with ``data`` kept as a variant so that its
-   JSON kind (object, array, string, null) is known without re-parsing;
-2. only accepted event names pass, before any resource is parsed;
-3. every object element of ``data`` becomes one row, and is parsed with the
-   typed resource schema. A field of the wrong JSON kind (a number sent as
-   text) is null and the rest of the row is kept.
+single resource otherwise. Everything here works on batch and streaming
+frames alike.
+
+* :func:`decode_positions` is the hot path. It parses each value once,
+  straight into the typed resource schema (object first, array when the
+  data is a list), and only unusual shapes fall back to element-by-element
+  parsing. A field of the wrong JSON kind (a number sent as text) is null
+  and the rest of the row is kept.
+* :func:`parse_envelope` keeps ``data`` as a variant, for jobs that need
+  its raw JSON or its kind: envelope listings, reset expansion and the
+  reject quarantine.
+
+Row selection (accepted event names, object elements, rejects) is written
+into generator expressions rather than filters. The optimizer pushes a
+filter below the projection that computes it, which would copy the JSON
+parse into the filter and run it twice.
 """
 
 from __future__ import annotations
