@@ -81,14 +81,27 @@ def position_index_stream(
 
 
 def history_stream(
-    records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, spread: int | None = None
+    records: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    spread: int | None = None,
+    watermark: str | None = None,
 ) -> StreamingQuery:
     """Append decoded positions, each record once, to Parquet partitioned by UTC day.
 
     The file sink commits each micro-batch atomically through its log, so a
-    restart neither loses nor repeats rows.
+    restart neither loses nor repeats rows. Record copies are removed with
+    deduplication state that keeps every key. With ``watermark`` (a delay
+    such as ``"1 day"``) keys older than the delay are forgotten; a copy
+    arriving later than that, and any row that late, is dropped.
     """
-    rows = decoded(records, spread).dropDuplicates(POSITION_KEY).withColumn("day", utc_date("timestamp"))
+    rows = decoded(records, spread)
+    if watermark is None:
+        rows = rows.dropDuplicates(POSITION_KEY)
+    else:
+        rows = rows.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(POSITION_KEY)
+    rows = rows.withColumn("day", utc_date("timestamp"))
     return (
         rows.writeStream.format("parquet")
         .partitionBy("day")
