@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from transitpulse.operators.sequence import forward_fill, running_total
 from transitpulse.operators.trips import count_segment
 
-# Lines per ordered block of a capture.
-LINES_PER_BLOCK = 50_000
+# Lines per ordered block of a capture. Snapshot lines can be ~60 KB, so a
+# block holds at most a few hundred MB.
+LINES_PER_BLOCK = 4_096
 
 _BLOCK = "_block"
 EVENT_PREFIX = "event:"

@@ -91,6 +91,11 @@ def trip_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     return trips.trip_legs(tables.position_log(spark, base_dir))
 
 
+def trip_trajectory_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each trip's ordered points per 5-minute segment: the map layer that stays bounded per row."""
+    return trips.trajectory_segments(tables.position_log(spark, base_dir))
+
+
 def trip_trajectories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each trip's ordered list of points."""
     return trips.trip_trajectories(tables.position_log(spark, base_dir))
