@@ -91,3 +91,15 @@ def test_envelope_keeps_data_kind(spark):
     assert got[8] == '"{\\"id\\":\\"V5\\"}"'
     assert got[9] is None and got[10] is None and got[6] is None
     assert got[5] == "[]"
+
+
+def test_non_numeric_numbers_are_not_numbers(spark):
+    # Made-up messages: NaN and infinity sent as text, and a bare NaN token.
+    values = [
+        '{"event":"update","data":{"id":"A","attributes":{"latitude":"NaN","longitude":"Infinity","speed":1.5}}}',
+        '{"event":"update","data":{"id":"B","attributes":{"latitude":NaN}}}',
+    ]
+    out = {r.id: r for r in decode.decode_positions(_records(spark, values)).collect()}
+    assert out["A"].latitude is None and out["A"].longitude is None and out["A"].speed == 1.5
+    # a bare NaN token nulls its field; the rest of the resource is kept
+    assert out["B"].latitude is None

@@ -33,9 +33,10 @@ def hundredths(km) -> Column:
     """Distance rounded to whole hundredths of a km, half to even on km*100.
 
     Sums of these integers are exact and independent of summation order;
-    divide once by 100 at the end.
+    divide once by 100 at the end. A non-finite distance (a NaN coordinate
+    in stored data) gives null, which sums skip, instead of failing the job.
     """
-    return F.rint(_col(km) * 100).cast("long")
+    return F.rint(_col(km) * 100).try_cast("long")
 
 
 def round_km(km) -> Column:

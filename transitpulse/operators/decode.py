@@ -36,7 +36,10 @@ ACCEPTED_EVENTS = ("reset", "update", "remove")
 
 _CORRUPT = "_corrupt"
 ENVELOPE_SCHEMA = f"event string, data variant, {_CORRUPT} string"
-_ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+# JSON has no NaN or infinity: a number sent as the text "NaN" is text of the
+# wrong kind (null), and a bare NaN token makes the value malformed.
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+_ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", **_JSON_OPTIONS}
 
 
 def value_text(value: str | Column = "value") -> Column:
@@ -102,7 +105,7 @@ def _object_elements(data: Column) -> Column:
     texts = F.transform(_elements(data), lambda e, i: F.struct(i.cast("int").alias("pos"), F.to_json(e).alias("j")))
     objects = F.filter(texts, lambda t: t["j"].startswith("{"))
     return F.transform(
-        objects, lambda t: F.struct(t["pos"].alias("pos"), F.from_json(t["j"], RESOURCE).alias("resource"))
+        objects, lambda t: F.struct(t["pos"].alias("pos"), F.from_json(t["j"], RESOURCE, _JSON_OPTIONS).alias("resource"))
     )
 
 
@@ -162,9 +165,9 @@ def decode_positions(
     keep = list(keep)
     rows = records.select(
         *keep, "timestamp", value_text().alias("_text")
-    ).select(*keep, "timestamp", "_text", F.from_json(F.col("_text"), _TYPED_OBJECT).alias("_o"))
-    as_array = F.from_json(F.col("_text"), _TYPED_ARRAY)["data"]
-    other = _object_elements(F.from_json(F.col("_text"), "data variant")["data"])
+    ).select(*keep, "timestamp", "_text", F.from_json(F.col("_text"), _TYPED_OBJECT, _JSON_OPTIONS).alias("_o"))
+    as_array = F.from_json(F.col("_text"), _TYPED_ARRAY, _JSON_OPTIONS)["data"]
+    other = _object_elements(F.from_json(F.col("_text"), "data variant", _JSON_OPTIONS)["data"])
     elements = (
         F.when(~accepted(events, "_o.event"), F.lit(None))
         .when(
