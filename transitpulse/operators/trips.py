@@ -202,6 +202,26 @@ def trip_speed_profile(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFr
     )
 
 
+# Order of decoded positions within a trip after updated_at: their place in
+# the message log.
+LOG_ORDER = ["partition", "offset", "pos", "topic"]
+
+
+def history_distance(history: DataFrame, by_day: bool = False, seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Distance per trip (or per trip and service date) from streamed history.
+
+    The history holds one row per decoded record position (topic,
+    partition, offset, pos), so points are ordered by ``updated_at`` and then
+    by their place in the log.
+    """
+    pts = located(history.where(F.col("event") != "remove"), "updated_at")
+    groups = ["trip"]
+    if by_day:
+        pts, groups = with_service_date(pts), ["trip", "service_date"]
+    pts = pts.select(*groups, "updated_at", *LOG_ORDER, "latitude", "longitude")
+    return distance_from_points(pts, groups, ["updated_at", *LOG_ORDER], time_segment("updated_at", seconds))
+
+
 def distance_from_points(
     points: DataFrame,
     group_cols: Sequence[str],
