@@ -45,3 +45,14 @@ def test_index_batches_keep_latest_version(spark):
     write_index(second, target, "doc_id", fmt="parquet", batch_id=1)
     got = {r.doc_id: r.v for r in read_index(spark, target, "doc_id", first.schema, fmt="parquet").collect()}
     assert got == {"a": 10.0, "b": 2.0}
+
+
+def test_index_mapping_types():
+    from transitpulse.sources.index import index_mapping
+
+    props = index_mapping(schemas.POSITION_LOG)["mappings"]["properties"]
+    assert props["coordinates"] == {"type": "geo_point"}
+    assert props["updated_at"] == {"type": "date"} and props["timestamp"] == {"type": "date"}
+    assert props["latitude"] == {"type": "double"} and props["bearing"] == {"type": "double"}
+    assert props["current_stop_sequence"] == {"type": "long"}
+    assert props["trip"] == {"type": "keyword"}
