@@ -16,7 +16,7 @@ from transitpulse import schemas
 from transitpulse.operators import activity, decode, history, trips
 from transitpulse.session import new_run_dir
 from transitpulse.sources import tables
-from transitpulse.sources.index import read_index, write_index
+from transitpulse.sources.index import OFFLINE_FORMAT, read_index, write_index
 from transitpulse.sources.snapshots import read_position_counts, write_position_counts
 
 # Instant at which the status report is taken: windows ending strictly
@@ -36,8 +36,8 @@ def index_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position documents keyed by ``seq``, written to the positions index."""
     docs = history.index_documents(tables.position_log(spark, base_dir))
     target = new_run_dir(spark, "positions_index")
-    write_index(docs, target, "doc_id", fmt="json", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    return read_index(spark, target, "doc_id", docs.schema)
+    write_index(docs, target, "doc_id", fmt=OFFLINE_FORMAT)
+    return read_index(spark, target, "doc_id", docs.schema, fmt=OFFLINE_FORMAT)
 
 
 def position_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ def trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance per trip, published to the distance index with the trip as id."""
     dist = trips.trip_distance(tables.position_log(spark, base_dir))
     target = new_run_dir(spark, "distance_index")
-    write_index(dist, target, "trip", fmt="json")
-    return read_index(spark, target, "trip", schemas.TRIP_DISTANCE)
+    write_index(dist, target, "trip", fmt=OFFLINE_FORMAT)
+    return read_index(spark, target, "trip", schemas.TRIP_DISTANCE, fmt=OFFLINE_FORMAT)
 
 
 def trip_speed_profile(spark: SparkSession, base_dir: str) -> DataFrame:

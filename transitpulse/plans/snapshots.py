@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from transitpulse.operators import snapshots
 from transitpulse.session import new_run_dir
 from transitpulse.sources import tables
-from transitpulse.sources.index import read_index, write_index
+from transitpulse.sources.index import OFFLINE_FORMAT, read_index, write_index
 
 
 def snapshot_distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,5 +34,5 @@ def snapshot_to_distance_index(spark: SparkSession, base_dir: str) -> DataFrame:
     dist = snapshots.snapshot_distance(tables.count_snapshot_lines(spark, base_dir))
     docs = dist.withColumn("doc_id", F.concat_ws("/", "file_name", "trip"))
     target = new_run_dir(spark, "distance_index")
-    write_index(docs, target, "doc_id", fmt="json")
-    return read_index(spark, target, "doc_id", docs.schema).select("file_name", "trip", "total_distance_km")
+    write_index(docs, target, "doc_id", fmt=OFFLINE_FORMAT)
+    return read_index(spark, target, "doc_id", docs.schema, fmt=OFFLINE_FORMAT).select("file_name", "trip", "total_distance_km")
