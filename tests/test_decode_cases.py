@@ -103,3 +103,11 @@ def test_non_numeric_numbers_are_not_numbers(spark):
     assert out["A"].latitude is None and out["A"].longitude is None and out["A"].speed == 1.5
     # a bare NaN token nulls its field; the rest of the resource is kept
     assert out["B"].latitude is None
+
+
+def test_mistyped_field_inside_a_snapshot(spark):
+    # Made-up snapshot whose first vehicle sends its bearing as text.
+    values = ['{"event":"reset","data":[{"id":"A","attributes":{"bearing":"90","latitude":1.0}},{"id":"B"}]}']
+    out = {r.id: r for r in decode.decode_positions(_records(spark, values)).collect()}
+    assert set(out) == {"A", "B"}
+    assert out["A"].bearing is None and out["A"].latitude == 1.0 and out["A"].pos == 0 and out["B"].pos == 1
