@@ -126,3 +126,18 @@ STATUS_COUNTS = T.StructType(
 TRIP_DISTANCE = T.StructType(
     [T.StructField("trip", T.StringType()), T.StructField("total_distance_km", T.DoubleType())]
 )
+
+# Decoded positions keyed by their place in the message log.
+DECODED_POSITIONS = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+    ]
+    + POSITION_FIELDS
+)
+
+# The streamed position history: decoded positions plus their UTC day,
+# which is also the folder partition.
+POSITION_HISTORY = T.StructType(DECODED_POSITIONS.fields + [T.StructField("day", T.DateType())])

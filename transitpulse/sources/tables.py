@@ -42,7 +42,7 @@ def position_history(spark: SparkSession, path: str, first_day=None, last_day=No
     ``first_day`` and ``last_day`` (dates or ISO text, inclusive) become
     partition filters, so folders of other days are never listed or read.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.schema(schemas.POSITION_HISTORY).parquet(path)
     if first_day is not None:
         df = df.where(F.col("day") >= F.lit(first_day).cast("date"))
     if last_day is not None:
