@@ -18,6 +18,10 @@ LINES = [
     'data: {"id":"a","type":"vehicle"}',
     "data: {oops",
     'data: {"id":"été"}',
+    'data: {"id":"c"} trailing',
+    'data: {"id":"d"}}',
+    "data: 1, 2",
+    "data:",
 ]
 
 

@@ -49,10 +49,21 @@ def assemble_frames(lines: DataFrame, block: int = LINES_PER_BLOCK) -> DataFrame
     return (
         named.where(F.col("line").startswith(DATA_PREFIX) & F.col("event").isNotNull())
         .select("capture_id", "line_no", "received_at", "event", payload.alias("data"))
-        .where(F.try_parse_json("data").isNotNull())
+        .where(one_json_value("data"))
     )
 
 
+def one_json_value(text) -> F.Column:
+    """True when the text is exactly one complete JSON value.
+
+    Wrapped in brackets, such a text is a JSON array of length one; cut-off
+    text, trailing junk and several values are not. The check only
+    tokenises, without building the value.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def feed_volume(lines: DataFrame, block: int = LINES_PER_BLOCK) -> DataFrame:
     """Running count of characters received per capture, in line order.
 
