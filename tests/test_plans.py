@@ -22,6 +22,7 @@ JOBS = [
             "trip_distance_by_day",
             "trip_speed_profile",
             "vehicle_latest_position",
+            "stop_dwell_times",
             "message_roundtrip",
         ],
     ),

@@ -45,3 +45,14 @@ def test_latest_closed_window(spark, as_of, start):
     if start is not None:
         via_prefilter = activity.status_counts_before(_rows(spark), T0 + dt.timedelta(seconds=as_of))
         assert {_sec(r.window_start) for r in activity.latest_closed_window(via_prefilter, T0 + dt.timedelta(seconds=as_of)).collect()} == {start}
+
+
+@pytest.mark.parametrize("seconds", [1, 20, 3600])
+def test_stop_dwell_runs(spark, seconds):
+    steps = [("STOPPED_AT", "S1"), ("STOPPED_AT", "S1"), ("IN_TRANSIT_TO", "S2"), ("STOPPED_AT", "S1"),
+             ("STOPPED_AT", "S2"), ("STOPPED_AT", None), ("STOPPED_AT", "S2")]
+    rows = [(i, "update", "T", T0 + dt.timedelta(seconds=10 * i), status, stop) for i, (status, stop) in enumerate(steps)]
+    rows += [rows[0], (99, "remove", "T", T0, "STOPPED_AT", "S9")]
+    log = spark.createDataFrame(rows, "seq long, event string, trip string, updated_at timestamp, current_status string, stop string")
+    got = sorted((r.stop, _sec(r.arrived_at), r.dwell_s, r.n_obs) for r in activity.stop_dwell_times(log, seconds).collect())
+    assert got == [("S1", 0, 10.0, 2), ("S1", 30, 0.0, 1), ("S2", 40, 0.0, 1), ("S2", 60, 0.0, 1)]

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitpulse.operators.sequence import running_total
+
 # Window geometry of the live status counts: 30 s windows starting every 15 s.
 STATUS_WINDOW = "30 seconds"
 STATUS_SLIDE = "15 seconds"
@@ -109,3 +111,46 @@ def status_counts_before(
     """
     early = positions.where(F.col(time_col) < _instant(as_of))
     return closed_windows(status_counts(early, length, slide, time_col), as_of)
+
+
+# Status of a vehicle standing at its stop.
+STOPPED = "STOPPED_AT"
+
+
+def stop_dwell_times(log: DataFrame, seconds: int = 300) -> DataFrame:
+    """How long vehicles stood at stops: one row per run of observations.
+
+    A run is a maximal sequence of a trip's consecutive observations (in
+    ``updated_at``, ``seq`` order, every status counted) that are all
+    ``STOPPED_AT`` the same stop. Returns trip, stop, ``arrived_at`` and
+    ``departed_at`` (first and last observation), ``dwell_s`` and ``n_obs``.
+
+    Runs are found without a window over a whole trip: a row's place in its
+    trip minus its place among the trip's rows stopped at that stop is
+    constant within a run. Both places are running counts computed in time
+    segments, so a busy trip is spread over many tasks.
+    """
+    obs = (
+        log.where((F.col("event") != "remove") & F.col("trip").isNotNull() & F.col("updated_at").isNotNull())
+        .select("trip", "seq", "updated_at", "current_status", "stop")
+        .distinct()
+        .withColumn("_at", F.when((F.col("current_status") == STOPPED) & F.col("stop").isNotNull(), F.col("stop")))
+        .withColumn("_segment", F.floor(F.unix_micros("updated_at") / F.lit(seconds * 1_000_000)).cast("long"))
+        .withColumn("_one", F.lit(1).cast("long"))
+    )
+    in_trip = running_total(obs, ["trip"], "_segment", ["updated_at", "seq"], "_one", "_n_trip")
+    stopped = in_trip.where(F.col("_at").isNotNull())
+    in_stop = running_total(stopped, ["trip", "_at"], "_segment", ["updated_at", "seq"], "_one", "_n_stop")
+    runs = in_stop.groupBy("trip", F.col("_at").alias("stop"), (F.col("_n_trip") - F.col("_n_stop")).alias("_run"))
+    return runs.agg(
+        F.min("updated_at").alias("arrived_at"),
+        F.max("updated_at").alias("departed_at"),
+        F.count(F.lit(1)).alias("n_obs"),
+    ).select(
+        "trip",
+        "stop",
+        "arrived_at",
+        "departed_at",
+        ((F.unix_micros("departed_at") - F.unix_micros("arrived_at")) / F.lit(1_000_000.0)).alias("dwell_s"),
+        "n_obs",
+    )

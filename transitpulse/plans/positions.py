@@ -86,6 +86,11 @@ def vehicle_latest_position(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.latest_positions(tables.position_log(spark, base_dir))
 
 
+def stop_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stand of a vehicle at a stop, with its length."""
+    return activity.stop_dwell_times(tables.position_log(spark, base_dir))
+
+
 def trip_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consecutive legs of every trip with their rounded length."""
     return trips.trip_legs(tables.position_log(spark, base_dir))
