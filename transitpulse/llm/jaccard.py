@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.llm.components import connected_components
-from transitpulse.llm.tallies import tally
+from transitpulse.llm.tallies import seen, tally
 from transitpulse.llm.words import mix, shingle_set
 from transitpulse.session import new_run_dir, table_path
 
@@ -118,7 +118,7 @@ def _links(pairs: DataFrame, signatures: DataFrame, bodies: DataFrame, width: in
     # Sets are taken from the texts again, of the documents in these pairs (and of the few that share their bits).
     hashed = lambda ids: _bucket(mix(ids.astype(np.uint64)), FILTER_BITS)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    wanted = np.packbits(tally(ids, lambda batch: iter([hashed(batch["doc_id"].to_numpy())]), FILTER_BITS) > 0)
+    wanted = np.packbits(seen(ids, lambda batch: iter([hashed(batch["doc_id"].to_numpy())]), FILTER_BITS))
     shared = spark.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
