@@ -294,7 +294,8 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("file").repartition("file").mapInArrow(run, _READ)
+    # One task per file: the names are so short that Spark would put them all into one task.
+    return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInArrow(run, _READ)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
