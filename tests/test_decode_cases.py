@@ -87,7 +87,7 @@ def test_invalid_utf8_is_malformed(spark):
 
 def test_envelope_keeps_data_kind(spark):
     env = decode.parse_envelope(_records(spark, MESSAGES), ["offset"])
-    got = {r.offset: r.data for r in env.select("offset", decode.data_json("data").alias("data")).collect()}
+    got = {r.offset: r.data for r in env.select("offset", env["json"].alias("data")).collect()}
     assert got[8] == '"{\\"id\\":\\"V5\\"}"'
     assert got[9] is None and got[10] is None and got[6] is None
     assert got[5] == "[]"
@@ -101,8 +101,8 @@ def test_non_numeric_numbers_are_not_numbers(spark):
     ]
     out = {r.id: r for r in decode.decode_positions(_records(spark, values)).collect()}
     assert out["A"].latitude is None and out["A"].longitude is None and out["A"].speed == 1.5
-    # a bare NaN token nulls its field; the rest of the resource is kept
-    assert out["B"].latitude is None
+    # a bare NaN token is not JSON, so its message gives no row
+    assert "B" not in out
 
 
 def test_mistyped_field_inside_a_snapshot(spark):

@@ -35,10 +35,10 @@ from transitpulse.schemas import POSITION_COLUMNS, RESOURCE
 ACCEPTED_EVENTS = ("reset", "update", "remove")
 
 _CORRUPT = "_corrupt"
-ENVELOPE_SCHEMA = f"event string, data variant, {_CORRUPT} string"
+ENVELOPE_SCHEMA = f"event string, data string, {_CORRUPT} string"
 # JSON has no NaN or infinity: a number sent as the text "NaN" is text of the
 # wrong kind (null), and a bare NaN token makes the value malformed.
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 _ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", **_JSON_OPTIONS}
 
 
@@ -48,27 +48,45 @@ def value_text(value: str | Column = "value") -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def message_text(value: str | Column = "value") -> Column:
+    """The message value's text if it is one JSON object with nothing after it, else null."""
+    text = value_text(value)
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(whole & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), text)
+
+
+def text_or_null(value: Column) -> Column:
+    """A variant's text if it was sent as JSON text, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def instant_or_null(text: Column) -> Column:
+    """The instant of an ISO-8601 text with date, time and offset; null for anything less."""
+    complete = text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$")
+    return F.when(complete, text.try_cast("timestamp"))
+
+
 def parse_envelope(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Adds ``event`` (text), ``data`` (variant) and ``malformed`` (boolean).
+    """Adds ``event`` (text), ``data`` (variant), ``json`` (its text) and ``malformed`` (boolean).
 
     ``malformed`` is true when the value is null, not UTF-8, or not one
-    complete JSON object; such records get null ``event`` and ``data``.
+    complete JSON object; such records get nulls. An object that repeats a
+    key has no variant form; its ``json`` is there all the same.
 
     The envelope columns come out of a generator: a later filter on them (an
     event name, say) then stays above the parse instead of being rewritten
     into a second parse below it.
     """
-    text = value_text()
+    text = message_text()
     env = F.from_json(text, ENVELOPE_SCHEMA, _ENVELOPE_OPTIONS)
-    parsed = records.select(*keep, F.col("timestamp"), text.alias("_text"), env.alias("_env"))
-    malformed = (
-        F.col("_text").isNull()
-        | F.col(f"_env.{_CORRUPT}").isNotNull()
-        | ~F.ltrim(F.col("_text")).startswith("{")
-    )
+    data = F.from_json(text, f"data variant, {_CORRUPT} string", _ENVELOPE_OPTIONS)
+    parsed = records.select(*keep, F.col("timestamp"), text.alias("_text"), env.alias("_env"), data.alias("_data"))
+    malformed = F.col("_text").isNull() | F.col(f"_env.{_CORRUPT}").isNotNull()
+    json = F.when(F.col(f"_data.{_CORRUPT}").isNotNull(), F.col("_env.data")).otherwise(data_json("_data.data"))
     fields = F.struct(
         F.when(~malformed, F.col("_env.event")).alias("event"),
-        F.when(~malformed, F.col("_env.data")).alias("data"),
+        F.when(~malformed, F.col("_data.data")).alias("data"),
+        F.when(~malformed, json).alias("json"),
         malformed.alias("malformed"),
     )
     return parsed.select(*keep, "timestamp", F.inline(F.array(fields)))
@@ -130,6 +148,11 @@ def flatten_positions(resources: DataFrame, keep: Sequence[str] = ()) -> DataFra
         "stop": F.col("resource.relationships.stop.data.id"),
         "trip": F.col("resource.relationships.trip.data.id"),
     }
+    for name in ("id", "type", "route", "stop", "trip"):
+        fields[name] = text_or_null(fields[name])
+    for name in ("current_status", "label"):
+        fields[name] = text_or_null(F.col(f"{attrs}.{name}"))
+    fields["updated_at"] = instant_or_null(text_or_null(F.col(f"{attrs}.updated_at")))
     cols = [fields.get(c, F.col(f"{attrs}.{c}")).alias(c) for c in POSITION_COLUMNS]
     return resources.select(*keep, *cols)
 
@@ -148,11 +171,14 @@ def decode_positions(
     records: DataFrame,
     keep: Sequence[str] = (),
     events: Sequence[str] = ACCEPTED_EVENTS,
+    once_by: Sequence[str] = (),
 ) -> DataFrame:
     """Message records (``value``, ``timestamp`` and ``keep`` columns) to positions.
 
     Output: ``keep`` columns, ``pos`` and the 16 position columns. Works on
-    streaming frames; it neither deduplicates nor reorders.
+    streaming frames and does not reorder. With ``once_by`` (some of the
+    ``keep`` columns) copies of a record are dropped after parsing and before
+    expansion, so a stream remembers one key per record.
 
     The common shapes are parsed once, straight into the typed schema: an
     object ``data`` (updates and removals) and an array of objects (resets).
@@ -164,7 +190,7 @@ def decode_positions(
     """
     keep = list(keep)
     rows = records.select(
-        *keep, "timestamp", value_text().alias("_text")
+        *keep, "timestamp", message_text().alias("_text")
     ).select(*keep, "timestamp", "_text", F.from_json(F.col("_text"), _TYPED_OBJECT, _JSON_OPTIONS).alias("_o"))
     as_array = F.from_json(F.col("_text"), _TYPED_ARRAY, _JSON_OPTIONS)["data"]
     other = _object_elements(F.from_json(F.col("_text"), "data variant", _JSON_OPTIONS)["data"])
@@ -176,7 +202,12 @@ def decode_positions(
         )
         .otherwise(F.coalesce(_indexed(as_array), other))
     )
-    res = rows.select(*keep, "timestamp", F.col("_o.event").alias("event"), F.inline(elements))
+    if once_by:
+        rows = rows.select(*keep, "timestamp", F.col("_o.event").alias("event"), elements.alias("_elements"))
+        rows = rows.dropDuplicates(list(once_by))
+        res = rows.select(*keep, "timestamp", "event", F.inline("_elements"))
+    else:
+        res = rows.select(*keep, "timestamp", F.col("_o.event").alias("event"), F.inline(elements))
     return flatten_positions(res, [*keep, "pos"])
 
 
@@ -193,7 +224,7 @@ def reject_reasons(
     A reset with an empty array is not a reject.
     """
     env = parse_envelope(records, keep)
-    kind_ok = F.coalesce(F.to_json("data").substr(1, 1).isin("{", "["), F.lit(False))
+    kind_ok = F.coalesce(F.col("json").substr(1, 1).isin("{", "["), F.lit(False))
     reason = (
         F.when(F.col("malformed"), F.lit("malformed"))
         .when(~accepted(events), F.lit("unknown_event"))

@@ -26,13 +26,15 @@ LINES_PER_BLOCK = 4_096
 _BLOCK = "_block"
 EVENT_PREFIX = "event:"
 DATA_PREFIX = "data:"
+BLANKS = " \t\r\n\f\v"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_c"}
 
 
 def assemble_frames(lines: DataFrame, block: int = LINES_PER_BLOCK) -> DataFrame:
     """Frames ``(capture_id, line_no, received_at, event, data)``.
 
     ``event`` is the trimmed text after the latest ``event:`` line of the
-    capture; ``data`` is the JSON text after ``data:`` (leading blanks
+    capture; ``data`` is the JSON text after ``data:`` (blanks around it
     removed). Data lines before any event line, or whose text is not JSON,
     give no frame. Names are not checked.
     """
@@ -41,11 +43,11 @@ def assemble_frames(lines: DataFrame, block: int = LINES_PER_BLOCK) -> DataFrame
         "line_no",
         "received_at",
         "line",
-        F.when(F.col("line").startswith(EVENT_PREFIX), F.trim(F.substring("line", len(EVENT_PREFIX) + 1, 1 << 30))).alias("_name"),
+        F.when(F.col("line").startswith(EVENT_PREFIX), F.btrim(F.substring("line", len(EVENT_PREFIX) + 1, 1 << 30), F.lit(BLANKS))).alias("_name"),
         count_segment("line_no", block).alias(_BLOCK),
     )
     named = forward_fill(marked, ["capture_id"], _BLOCK, ["line_no"], "_name", "event")
-    payload = F.ltrim(F.substring("line", len(DATA_PREFIX) + 1, 1 << 30))
+    payload = F.btrim(F.substring("line", len(DATA_PREFIX) + 1, 1 << 30), F.lit(BLANKS))
     return (
         named.where(F.col("line").startswith(DATA_PREFIX) & F.col("event").isNotNull())
         .select("capture_id", "line_no", "received_at", "event", payload.alias("data"))
@@ -57,11 +59,14 @@ def one_json_value(text) -> F.Column:
     """True when the text is exactly one complete JSON value.
 
     Wrapped in brackets, such a text is a JSON array of length one; cut-off
-    text, trailing junk and several values are not. The check only
-    tokenises, without building the value.
+    text, trailing junk and several values are not. Read as a member of an
+    object, it must also pass the strict parser, which refuses single quotes
+    and bare control characters.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _c string", _STRICT)
+    return F.coalesce(one & member["_c"].isNull(), F.lit(False))
 
 
 def feed_volume(lines: DataFrame, block: int = LINES_PER_BLOCK) -> DataFrame:
@@ -83,8 +88,9 @@ def message_key(ts: str = "received_at"):
 
 
 def envelope_json(event: str = "event", data: str = "data"):
-    """``{"event": name, "data": value}`` with the data JSON nested, not quoted."""
-    return F.to_json(F.struct(F.col(event).alias("event"), F.parse_json(F.col(data)).alias("data")))
+    """``{"event": name, "data": value}`` with the data's JSON text nested as it is."""
+    name = F.to_json(F.struct(F.col(event).alias("event")))
+    return F.concat(F.substr(name, F.lit(1), F.length(name) - 1), F.lit(',"data":'), F.col(data), F.lit("}"))
 
 
 def encode_frames(frames: DataFrame) -> DataFrame:

@@ -38,11 +38,10 @@ def capture_to_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Frames decoded exactly as message records, without going through a topic."""
-    env = frames.select(
-        *FRAME_KEY, F.col("received_at").alias("timestamp"), "event", F.parse_json("data").alias("data")
+    records = frames.select(
+        *FRAME_KEY, F.col("received_at").alias("timestamp"), feed.envelope_json().cast("binary").alias("value")
     )
-    res = decode.expand_resources(env, FRAME_KEY)
-    return decode.flatten_positions(res, [*FRAME_KEY, "pos"])
+    return decode.decode_positions(records, FRAME_KEY)
 
 
 def capture_to_positions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,23 +7,24 @@ fails loudly instead of silently changing types.
 from pyspark.sql import types as T
 
 # One vehicle resource as the feed sends it. ``links`` and any attribute not
-# listed are ignored; ``updated_at`` keeps its time of day and offset.
+# listed are ignored. Text fields are variants, which keep the kind of the JSON
+# value: a number sent as a label is not text.
 RESOURCE = T.StructType(
     [
-        T.StructField("id", T.StringType()),
-        T.StructField("type", T.StringType()),
+        T.StructField("id", T.VariantType()),
+        T.StructField("type", T.VariantType()),
         T.StructField(
             "attributes",
             T.StructType(
                 [
                     T.StructField("bearing", T.DoubleType()),
-                    T.StructField("current_status", T.StringType()),
+                    T.StructField("current_status", T.VariantType()),
                     T.StructField("current_stop_sequence", T.IntegerType()),
-                    T.StructField("label", T.StringType()),
+                    T.StructField("label", T.VariantType()),
                     T.StructField("latitude", T.DoubleType()),
                     T.StructField("longitude", T.DoubleType()),
                     T.StructField("speed", T.DoubleType()),
-                    T.StructField("updated_at", T.TimestampType()),
+                    T.StructField("updated_at", T.VariantType()),
                 ]
             ),
         ),
@@ -34,7 +35,7 @@ RESOURCE = T.StructType(
                     T.StructField(
                         name,
                         T.StructType(
-                            [T.StructField("data", T.StructType([T.StructField("id", T.StringType())]))]
+                            [T.StructField("data", T.StructType([T.StructField("id", T.VariantType())]))]
                         ),
                     )
                     for name in ("route", "stop", "trip")

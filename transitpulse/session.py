@@ -39,23 +39,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
-
-
-def spread(df):
-    """Spread a batch input over every core before CPU-heavy per-row work.
-
-    A table stored as a few large unsplittable files scans in a few tasks;
-    JSON decoding on top of that would leave most cores idle. Such an input
-    is repartitioned round-robin to the default parallelism. An input that
-    already has enough splits (any large table) is returned unchanged, and
-    streams are left to their source's partitioning.
-
-    Apply it to a scan, never after a shuffle: counting the partitions of a
-    shuffled adaptive plan would run that shuffle.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

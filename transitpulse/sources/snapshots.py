@@ -24,7 +24,8 @@ def write_position_counts(counts: DataFrame, path: str, mode: str = "overwrite")
 def read_position_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless count snapshot with its declared schema.
 
-    An empty field reads back as null; CSV has no way to tell an empty trip
-    text from a missing one.
+    A missing text was written as nothing and an empty one as two quotes, so
+    both read back as they were; line breaks inside quotes belong to the text.
     """
-    return spark.read.schema(POSITION_COUNTS_CSV).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    options = CSV_OPTIONS | {"nullValue": "\u0001", "multiLine": "true", "mode": "FAILFAST"}
+    return spark.read.schema(POSITION_COUNTS_CSV).options(**options).csv(path)

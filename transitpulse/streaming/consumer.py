@@ -34,16 +34,14 @@ RECORD_KEY = schemas.RECORD_KEY
 POSITION_KEY = [*RECORD_KEY, "pos"]
 
 
-def decoded(records: DataFrame, spread: int | None = None) -> DataFrame:
+def decoded(records: DataFrame, once: bool = True) -> DataFrame:
     """Stream of positions, keyed by (topic, partition, offset, pos).
 
-    ``spread`` repartitions records round-robin before decoding, for sources
-    with fewer partitions than cores (Kafka's ``minPartitions`` does the same
-    at the source).
+    With ``once``, copies of a record are dropped before it is expanded. A
+    source with fewer partitions than cores is split at the source (Kafka's
+    ``minPartitions``).
     """
-    if spread:
-        records = records.repartition(spread)
-    return decode.decode_positions(records, RECORD_KEY)
+    return decode.decode_positions(records, RECORD_KEY, once_by=RECORD_KEY if once else ())
 
 
 def position_doc_id() -> F.Column:
@@ -57,7 +55,6 @@ def position_index_stream(
     checkpoint: str,
     fmt: str = "org.elasticsearch.spark.sql",
     trigger: dict | None = None,
-    spread: int | None = None,
     **options: str,
 ) -> StreamingQuery:
     """Append every decoded position to the positions index.
@@ -72,7 +69,7 @@ def position_index_stream(
         write_index(docs, target, "doc_id", fmt=fmt, batch_id=batch_id, **options)
 
     return (
-        decoded(records, spread)
+        decoded(records, once=False)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
@@ -85,22 +82,14 @@ def history_stream(
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    spread: int | None = None,
-    watermark: str | None = None,
 ) -> StreamingQuery:
     """Append decoded positions, each record once, to Parquet partitioned by UTC day.
 
     The file sink commits each micro-batch atomically through its log, so a
     restart neither loses nor repeats rows. Record copies are removed with
-    deduplication state that keeps every key. With ``watermark`` (a delay
-    such as ``"1 day"``) keys older than the delay are forgotten; a copy
-    arriving later than that, and any row that late, is dropped.
+    deduplication state that keeps the key of every record.
     """
-    rows = decoded(records, spread)
-    if watermark is None:
-        rows = rows.dropDuplicates(POSITION_KEY)
-    else:
-        rows = rows.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(POSITION_KEY)
+    rows = decoded(records)
     rows = rows.withColumn("day", utc_date("timestamp"))
     return (
         rows.writeStream.format("parquet")
@@ -113,8 +102,8 @@ def history_stream(
     )
 
 
-def _observations(records: DataFrame, spread: int | None = None) -> DataFrame:
-    return decoded(records, spread).where(F.col("event") != "remove").dropDuplicates(POSITION_KEY)
+def _observations(records: DataFrame) -> DataFrame:
+    return decoded(records).where(F.col("event") != "remove")
 
 
 def count_snapshot_stream(
@@ -124,7 +113,6 @@ def count_snapshot_stream(
     checkpoint: str,
     name: str = "position_counts_live",
     trigger: dict | None = None,
-    spread: int | None = None,
 ) -> StreamingQuery:
     """Cumulative counts per (trip, longitude, latitude), published at every trigger.
 
@@ -133,7 +121,7 @@ def count_snapshot_stream(
     snapshot with it. A trigger without input runs no batch and writes
     nothing.
     """
-    counts = activity.position_counts(_observations(records, spread))
+    counts = activity.position_counts(_observations(records))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -166,52 +154,30 @@ def status_publication_stream(
     trigger: dict | None = None,
     length: str = activity.STATUS_WINDOW,
     slide: str = activity.STATUS_SLIDE,
-    spread: int | None = None,
-    watermark: str | None = None,
     **options: str,
 ) -> StreamingQuery:
     """Sliding status counts, with the newest closed window published at every trigger.
 
-    By default every count is kept and the whole result is re-emitted (complete
-    mode): late rows always count, and state grows with the number of
-    windows. The complete counts are kept in the serving table
-    (``global_temp.<name>``). At each micro-batch, the rows of the newest
-    window that ended strictly before the batch started go to the index, one
-    document per (status, window start), replacing earlier versions.
-
-    With ``watermark`` (a delay such as ``"2 hours"``) the job trades late
-    rows for bounded state: rows later than the delay are dropped, each
-    window is emitted once when the watermark passes its end (append mode),
-    and its state is then removed. The serving table collects the finished
-    windows.
+    Every count is kept and the whole result is re-emitted (complete mode):
+    late rows always count, and state grows with the number of windows. The
+    complete counts are kept in the serving table (``global_temp.<name>``). At
+    each micro-batch, the rows of the newest window that ended strictly before
+    the batch started go to the index, one document per (status, window
+    start), replacing earlier versions.
     """
-    if watermark is None:
-        counts = activity.status_counts(_observations(records, spread), length, slide)
-        mode = "complete"
-    else:
-        rows = (
-            decoded(records, spread)
-            .where(F.col("event") != "remove")
-            .withWatermark("timestamp", watermark)
-            .dropDuplicatesWithinWatermark(POSITION_KEY)
-        )
-        counts = activity.status_counts(rows, length, slide)
-        mode = "append"
+    counts = activity.status_counts(_observations(records), length, slide)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         as_of = dt.datetime.now(dt.timezone.utc)
         spark = batch.sparkSession
-        if watermark is None:
-            batch.write.mode("overwrite").parquet(serving_path)
-        else:
-            batch.write.mode("overwrite").parquet(f"{serving_path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(serving_path)
         current = spark.read.schema(schemas.STATUS_COUNTS).parquet(serving_path).select(*schemas.STATUS_COUNTS.names)
         latest = activity.latest_closed_window(current, as_of).withColumn("doc_id", status_doc_id())
         write_index(latest, index_target, "doc_id", fmt=fmt, batch_id=batch_id, **options)
         serve_path(spark, name, serving_path)
 
     return (
-        counts.writeStream.outputMode(mode)
+        counts.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
