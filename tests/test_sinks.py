@@ -22,9 +22,8 @@ def test_snapshot_rewrite_replaces(spark):
     back = read_position_counts(spark, path)
     got = sorted(back.collect(), key=str)
     assert len(got) == 4
-    # text, blanks and doubles survive; an empty field reads back as null,
-    # so a null and an empty trip both come back null
-    assert sorted(str(r.trip) for r in got) == ["None", "None", "Nº 7", "T 1 "]
+    # text, blanks and doubles survive, and an empty trip stays apart from a null one
+    assert sorted(str(r.trip) for r in got) == ["", "None", "Nº 7", "T 1 "]
     assert {(r.longitude, r.latitude) for r in got} == {(-71.06, 42.35), (None, None), (0.0, 0.0), (1e-7, -89.999999)}
 
 
