@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from transitpulse import schemas
 from transitpulse.operators import decode, feed
@@ -65,3 +66,10 @@ def test_count_snapshot_keeps_every_text(spark, tmp_path):
     counts = spark.createDataFrame(rows, schemas.POSITION_COUNTS_CSV)
     write_position_counts(counts, f"{tmp_path}/snapshot")
     assert {r.trip for r in read_position_counts(spark, f"{tmp_path}/snapshot").collect()} == {r.trip for r in rows}
+
+
+def test_fan_out_returns_all_three_results(spark, sf_dir):
+    found = streams.consumer_fan_out(spark, sf_dir).where("result <> 'position' or event <> 'remove'")
+    sums = {r.result: (r.rows, r.total) for r in found.groupBy("result").agg(F.count("*").alias("rows"), F.sum("count").alias("total")).collect()}
+    observed = sums["position"][0]
+    assert observed > 0 and sums["position_count"][1] == observed and sums["status_count"][1] == 2 * observed

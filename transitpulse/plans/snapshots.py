@@ -32,7 +32,7 @@ def snapshot_to_distance_index(spark: SparkSession, base_dir: str) -> DataFrame:
     The document id joins file and trip, so a rerun replaces documents.
     """
     dist = snapshots.snapshot_distance(tables.count_snapshot_lines(spark, base_dir))
-    docs = dist.withColumn("doc_id", F.concat_ws("/", "file_name", "trip"))
+    docs = dist.withColumn("doc_id", F.to_json(F.struct("file_name", "trip")))
     target = new_run_dir(spark, "distance_index")
     write_index(docs, target, "doc_id", fmt=OFFLINE_FORMAT)
     return read_index(spark, target, "doc_id", docs.schema, fmt=OFFLINE_FORMAT).select("file_name", "trip", "total_distance_km")
