@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from transitpulse import schemas
-from transitpulse.sources.index import read_index, write_index
+from transitpulse.sources.index import read_index, rebuild_index, write_index
 from transitpulse.sources.snapshots import read_position_counts, write_position_counts
 
 
@@ -39,13 +39,23 @@ def test_index_batches_keep_latest_version(spark):
     target = tempfile.mkdtemp(prefix="idx-") + "/i"
     first = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "doc_id string, v double")
     second = spark.createDataFrame([("a", 10.0)], "doc_id string, v double")
-    write_index(first, target, "doc_id", fmt="parquet", batch_id=0)
-    write_index(second, target, "doc_id", fmt="parquet", batch_id=1)
-    write_index(second, target, "doc_id", fmt="parquet", batch_id=1)
+    write_index(first, target, "doc_id", fmt="parquet")
+    write_index(second, target, "doc_id", fmt="parquet")
+    write_index(second, target, "doc_id", fmt="parquet")
     got = {r.doc_id: r.v for r in read_index(spark, target, "doc_id", first.schema, fmt="parquet").collect()}
     assert got == {"a": 10.0, "b": 2.0}
 
 
+def test_rebuilt_index_holds_each_document_once_in_one_place(spark):
+    target = tempfile.mkdtemp(prefix="idx-") + "/i"
+    docs = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "doc_id string, v double")
+    rebuild_index(docs, target)
+    stored = rebuild_index(docs.where("doc_id = 'a'"), target)
+    assert [r.doc_id for r in stored.collect()] == ["a"]
+    rebuild_index(docs, target)
+    assert read_index(spark, target, "doc_id", docs.schema, fmt="parquet").count() == 2
+
+
 def test_index_mapping_types():
     from transitpulse.sources.index import index_mapping
 

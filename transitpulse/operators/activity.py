@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitpulse.operators.sequence import running_total
+from transitpulse.functions.geo import utc_date
+from transitpulse.operators.sequence import number_runs
 
 # Window geometry of the live status counts: 30 s windows starting every 15 s.
 STATUS_WINDOW = "30 seconds"
@@ -113,44 +114,103 @@ def status_counts_before(
     return closed_windows(status_counts(early, length, slide, time_col), as_of)
 
 
+def newest_window_counts(log: DataFrame, as_of=None, length: int = 30, slide: int = 15) -> DataFrame:
+    """Status counts of the newest window with data that ended strictly before ``as_of``.
+
+    The newest observation that lies in a closed window names that window, so
+    only its own rows are counted. ``length`` (a multiple of ``slide``) and
+    ``slide`` are in seconds.
+    """
+    step, span = slide * 1_000_000, length * 1_000_000
+    multiple = lambda micros: micros - F.pmod(micros, F.lit(step))
+    seen = log.where(F.col("event") != "remove").select("seq", "event", "timestamp", "current_status")
+    last_end = multiple(F.unix_micros(_instant(as_of)) - 1)
+    newest = F.least(multiple(F.unix_micros(F.max("timestamp"))) + span, F.max(last_end))
+    end = seen.where(F.col("timestamp") < F.timestamp_micros(last_end)).agg(F.timestamp_micros(newest)).scalar()
+    start = F.timestamp_micros(F.unix_micros(end) - span)
+    rows = observations(seen.where((F.col("timestamp") >= start) & (F.col("timestamp") < end)))
+    counts = rows.groupBy(F.col("current_status").alias("id")).agg(F.count(F.lit(1)).alias("count"))
+    return counts.select("id", start.alias("window_start"), end.alias("window_end"), "count")
+
+
 # Status of a vehicle standing at its stop.
 STOPPED = "STOPPED_AT"
 
+# Trip ids recur on many days and with several vehicles; these name one ride.
+RIDE = ["trip", "id", "service_date"]
+
+
+def _stays(log: DataFrame, group_cols: list[str], place: Column, seconds: int) -> DataFrame:
+    """Runs of consecutive observations at one ``place``, cut at the borders of time segments.
+
+    One row per run: the group, ``_segment`` and ``_run`` (its order in the
+    group), ``place``, ``first_at``, ``last_at`` and ``n_obs``. A busy vehicle
+    is spread over many tasks, and later steps see its few runs only.
+    """
+    obs = log.where((F.col("event") != "remove") & F.col("updated_at").isNotNull())
+    obs = obs.withColumn("service_date", utc_date("updated_at")).dropna(subset=group_cols)
+    segment = F.floor(F.unix_micros("updated_at") / F.lit(seconds * 1_000_000))
+    obs = obs.select(*group_cols, segment.alias("_segment"), "seq", "updated_at", place.alias("place"))
+    parts = [*group_cols, "_segment"]
+    obs = number_runs(obs.repartition(*parts).distinct(), parts, ["updated_at", "seq"], "place", "_run")
+    return obs.groupBy(*parts, "_run", "place").agg(
+        F.min("updated_at").alias("first_at"), F.max("updated_at").alias("last_at"), F.count(F.lit(1)).alias("n_obs")
+    )
+
 
 def stop_dwell_times(log: DataFrame, seconds: int = 300) -> DataFrame:
     """How long vehicles stood at stops: one row per run of observations.
 
-    A run is a maximal sequence of a trip's consecutive observations (in
-    ``updated_at``, ``seq`` order, every status counted) that are all
-    ``STOPPED_AT`` the same stop. Returns trip, stop, ``arrived_at`` and
-    ``departed_at`` (first and last observation), ``dwell_s`` and ``n_obs``.
+    A run is a maximal sequence of a ride's consecutive observations (one trip,
+    vehicle and UTC service date, in ``updated_at``, ``seq`` order, every status
+    counted) that are all ``STOPPED_AT`` the same stop. Returns trip, id,
+    service_date, stop, ``arrived_at`` and ``departed_at`` (first and last
+    observation), ``dwell_s`` and ``n_obs``. Rows without trip or vehicle are
+    left out.
+    """
+    stays = _stays(log, RIDE, F.when(F.col("current_status") == STOPPED, F.col("stop")), seconds)
+    stays = number_runs(stays, RIDE, ["_segment", "_run"], "place", "_stay").where(F.col("place").isNotNull())
+    arrived, departed = F.min("first_at"), F.max("last_at")
+    return stays.groupBy(*RIDE, F.col("place").alias("stop"), "_stay").agg(
+        arrived.alias("arrived_at"),
+        departed.alias("departed_at"),
+        ((F.unix_micros(departed) - F.unix_micros(arrived)) / F.lit(1_000_000.0)).alias("dwell_s"),
+        F.sum("n_obs").alias("n_obs"),
+    ).drop("_stay")
+
 
-    Runs are found without a window over a whole trip: a row's place in its
-    trip minus its place among the trip's rows stopped at that stop is
-    constant within a run. Both places are running counts computed in time
-    segments, so a busy trip is spread over many tasks.
+# A trip id that comes back after a longer silence is another run of the trip.
+RUN_GAP_SECONDS = 3600
+
+
+def stop_travel_times(log: DataFrame, seconds: int = 300) -> DataFrame:
+    """Travel times from each stop to the next, by UTC hour of passing the first.
+
+    Consecutive observations of a vehicle's trip at one stop are one visit,
+    passed at its last instant. Per pair of consecutive stops and hour:
+    ``hops``, and the smallest whole seconds that at least half (``median_s``)
+    and nine tenths (``p90_s``) of them do not exceed. Segments are shorter than
+    the gap between two runs of a trip.
     """
-    obs = (
-        log.where((F.col("event") != "remove") & F.col("trip").isNotNull() & F.col("updated_at").isNotNull())
-        .select("trip", "seq", "updated_at", "current_status", "stop")
-        .distinct()
-        .withColumn("_at", F.when((F.col("current_status") == STOPPED) & F.col("stop").isNotNull(), F.col("stop")))
-        .withColumn("_segment", F.floor(F.unix_micros("updated_at") / F.lit(seconds * 1_000_000)).cast("long"))
-        .withColumn("_one", F.lit(1).cast("long"))
-    )
-    in_trip = running_total(obs, ["trip"], "_segment", ["updated_at", "seq"], "_one", "_n_trip")
-    stopped = in_trip.where(F.col("_at").isNotNull())
-    in_stop = running_total(stopped, ["trip", "_at"], "_segment", ["updated_at", "seq"], "_one", "_n_stop")
-    runs = in_stop.groupBy("trip", F.col("_at").alias("stop"), (F.col("_n_trip") - F.col("_n_stop")).alias("_run"))
-    return runs.agg(
-        F.min("updated_at").alias("arrived_at"),
-        F.max("updated_at").alias("departed_at"),
-        F.count(F.lit(1)).alias("n_obs"),
-    ).select(
-        "trip",
-        "stop",
-        "arrived_at",
-        "departed_at",
-        ((F.unix_micros("departed_at") - F.unix_micros("arrived_at")) / F.lit(1_000_000.0)).alias("dwell_s"),
-        "n_obs",
+    ride = ["id", "trip"]
+    order = Window.partitionBy(*ride).orderBy("_segment", "_run")
+    stays = _stays(log.where(F.col("stop").isNotNull()), ride, F.col("stop"), seconds)
+    gap = F.unix_micros(F.lead("first_at").over(order)) - F.unix_micros("last_at")
+    stays = stays.withColumn("_on", gap <= RUN_GAP_SECONDS * 1_000_000).withColumn("_next", F.lead("place").over(order))
+    visits = stays.where(~F.coalesce(F.col("_on") & (F.col("_next") == F.col("place")), F.lit(False)))
+    passed = F.unix_micros("last_at")
+    hops = visits.withColumn("_took", F.unix_micros(F.lead("last_at").over(order)) - passed).where("_on")
+    key = ["from_stop", "to_stop", "hour"]
+    took = hops.select(
+        F.col("place").alias("from_stop"),
+        F.col("_next").alias("to_stop"),
+        F.floor(F.pmod(passed, F.lit(86_400_000_000)) / 3_600_000_000).cast("int").alias("hour"),
+        F.floor(F.col("_took") / 1_000_000).alias("_s"),
+    ).groupBy(*key, "_s").agg(F.count(F.lit(1)).alias("_n"))
+    took = took.withColumn("_upto", F.sum("_n").over(Window.partitionBy(*key).orderBy("_s")))
+    took = took.withColumn("_all", F.sum("_n").over(Window.partitionBy(*key)))
+    return took.groupBy(*key).agg(
+        F.sum("_n").alias("hops"),
+        F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col("_s"))).alias("median_s"),
+        F.min(F.when(F.col("_upto") * 10 >= F.col("_all") * 9, F.col("_s"))).alias("p90_s"),
     )

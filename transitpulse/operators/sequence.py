@@ -108,6 +108,17 @@ def forward_fill(
     )
 
 
+def number_runs(
+    rows: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value_col: str, out_col: str
+) -> DataFrame:
+    """Number the runs of consecutive rows with one ``value_col`` (null is a value) in each group, from 1."""
+    order = Window.partitionBy(*group_cols).orderBy(*order_cols)
+    value = F.struct(value_col)
+    rows = rows.withColumn("_starts", (~value.eqNullSafe(F.lag(value).over(order))).cast("long"))
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn(out_col, F.sum("_starts").over(upto)).drop("_starts")
+
+
 def running_total(
     rows: DataFrame,
     group_cols: Sequence[str],

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.functions.geo import haversine_km, hundredths, utc_date
+from transitpulse.operators.activity import RIDE
 from transitpulse.operators.sequence import consecutive_pairs
 
 # Default segment widths: time span of one ordered segment of a trip, and
@@ -172,20 +173,21 @@ def trip_trajectories(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFra
 
 
 def trip_speed_profile(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFrame:
-    """Speeds implied by each trip's legs, for spotting bad fixes.
+    """Speeds implied by the legs of each trip, vehicle and service date, for spotting bad fixes.
 
-    Per trip with at least one leg: ``n_legs``, ``total_distance_km`` (rounded
+    Trip ids recur on many days and with several vehicles, so each combination
+    is measured alone. Per one with at least one leg: ``n_legs``, ``total_distance_km`` (rounded
     legs summed), ``duration_s`` from first to last point, ``avg_speed_kmh``
     (null when the trip took no time) and ``max_leg_speed_kmh`` over legs
     with a positive time gap (null when there is none). A fix far off the
     route shows up as an impossible maximum.
     """
-    pts = history_points(log, ("trip",), seconds)
-    leg = legs(pts, ["trip"], ["updated_at", "seq"], prev_cols=["updated_at"])
+    pts = history_points(with_service_date(log).where(F.col("id").isNotNull()), RIDE, seconds)
+    leg = legs(pts, RIDE, ["updated_at", "seq"], prev_cols=["updated_at"])
     gap = (F.unix_micros("updated_at") - F.unix_micros("prev_updated_at")) / F.lit(1_000_000.0)
     leg = leg.withColumn("_gap", gap)
     speed = F.when(F.col("_gap") > 0, F.col("leg_km") * 3600 / F.col("_gap"))
-    per_trip = leg.groupBy("trip").agg(
+    per_trip = leg.groupBy(*RIDE).agg(
         F.count(F.lit(1)).alias("n_legs"),
         F.sum("leg_hundredths").alias("_h"),
         F.sum("_gap").alias("duration_s"),
@@ -193,7 +195,7 @@ def trip_speed_profile(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFr
     )
     km = F.col("_h") / 100
     return per_trip.select(
-        "trip",
+        *RIDE,
         "n_legs",
         km.alias("total_distance_km"),
         "duration_s",

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse import schemas
-from transitpulse.operators import activity, decode, history, trips
-from transitpulse.session import new_run_dir
+from transitpulse.operators import activity, decode, history, quality, trips
+from transitpulse.session import job_dir, new_run_dir
 from transitpulse.sources import tables
-from transitpulse.sources.index import OFFLINE_FORMAT, read_index, write_index
+from transitpulse.sources.index import rebuild_index
 from transitpulse.sources.snapshots import read_position_counts, write_position_counts
 
 # Instant at which the status report is taken: windows ending strictly
@@ -35,9 +35,7 @@ def position_log_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def index_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position documents keyed by ``seq``, written to the positions index."""
     docs = history.index_documents(tables.position_log(spark, base_dir))
-    target = new_run_dir(spark, "positions_index")
-    write_index(docs, target, "doc_id", fmt=OFFLINE_FORMAT)
-    return read_index(spark, target, "doc_id", docs.schema, fmt=OFFLINE_FORMAT)
+    return rebuild_index(docs, job_dir(spark, "positions_index", base_dir))
 
 
 def position_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,8 +75,7 @@ def closed_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_closed_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every status row of the newest closed window, as the publication sends it."""
-    counts = activity.status_counts_before(_observations(spark, base_dir), REPORT_AS_OF)
-    return activity.latest_closed_window(counts, REPORT_AS_OF)
+    return activity.newest_window_counts(tables.position_log(spark, base_dir), REPORT_AS_OF)
 
 
 def vehicle_latest_position(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,6 +88,24 @@ def stop_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.stop_dwell_times(tables.position_log(spark, base_dir))
 
 
+def stop_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Travel times between consecutive stops by hour of day, the basis for timetables."""
+    return activity.stop_travel_times(tables.position_log(spark, base_dir))
+
+
+def position_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every observation with the reason why its fix is unusable, if any.
+
+    The rows are also stored, in one pass: usable ones under ``table=history``,
+    the others under ``table=quarantine``.
+    """
+    checked = quality.check_fixes(tables.position_log(spark, base_dir))
+    out = new_run_dir(spark, "checked_history")
+    table = F.when(F.col("reason").isNull(), "history").otherwise("quarantine")
+    checked.withColumn("table", table).write.partitionBy("table").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).select("seq", "reason")
+
+
 def trip_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consecutive legs of every trip with their rounded length."""
     return trips.trip_legs(tables.position_log(spark, base_dir))
@@ -109,13 +124,11 @@ def trip_trajectories(spark: SparkSession, base_dir: str) -> DataFrame:
 def trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance per trip, published to the distance index with the trip as id."""
     dist = trips.trip_distance(tables.position_log(spark, base_dir))
-    target = new_run_dir(spark, "distance_index")
-    write_index(dist, target, "trip", fmt=OFFLINE_FORMAT)
-    return read_index(spark, target, "trip", schemas.TRIP_DISTANCE, fmt=OFFLINE_FORMAT)
+    return rebuild_index(dist, job_dir(spark, "distance_index", base_dir))
 
 
 def trip_speed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Average and top leg speed of every trip, for spotting bad fixes."""
+    """Average and top leg speed of every trip, vehicle and service date, for spotting bad fixes."""
     return trips.trip_speed_profile(tables.position_log(spark, base_dir))
 
 

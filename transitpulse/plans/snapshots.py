@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.operators import snapshots
-from transitpulse.session import new_run_dir
+from transitpulse.session import job_dir
 from transitpulse.sources import tables
-from transitpulse.sources.index import OFFLINE_FORMAT, read_index, write_index
+from transitpulse.sources.index import rebuild_index
 
 
 def snapshot_distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,10 +29,9 @@ def snapshot_points(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_to_distance_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance per snapshot file and trip, published to the distance index.
 
-    The document id joins file and trip, so a rerun replaces documents.
+    The index holds one document per file and trip; a rerun replaces them.
     """
     dist = snapshots.snapshot_distance(tables.count_snapshot_lines(spark, base_dir))
     docs = dist.withColumn("doc_id", F.to_json(F.struct("file_name", "trip")))
-    target = new_run_dir(spark, "distance_index")
-    write_index(docs, target, "doc_id", fmt=OFFLINE_FORMAT)
-    return read_index(spark, target, "doc_id", docs.schema, fmt=OFFLINE_FORMAT).select("file_name", "trip", "total_distance_km")
+    stored = rebuild_index(docs, job_dir(spark, "snapshot_distance_index", base_dir))
+    return stored.select("file_name", "trip", "total_distance_km")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -36,6 +37,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """The folder under the work folder where every run of a job over one data folder publishes."""
+    return f"{work_dir(spark)}/{job}/{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

@@ -28,7 +28,7 @@ from transitpulse.functions.geo import utc_date
 from transitpulse.operators import activity, decode
 from transitpulse.sources.index import write_index
 from transitpulse.sources.snapshots import write_position_counts
-from transitpulse.streaming.runner import serve_path, trigger_options
+from transitpulse.streaming.runner import LiveTable, trigger_options
 
 RECORD_KEY = schemas.RECORD_KEY
 POSITION_KEY = [*RECORD_KEY, "pos"]
@@ -66,7 +66,7 @@ def position_index_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         docs = batch.withColumn("doc_id", position_doc_id())
-        write_index(docs, target, "doc_id", fmt=fmt, batch_id=batch_id, **options)
+        write_index(docs, target, "doc_id", fmt=fmt, **options)
 
     return (
         decoded(records, once=False)
@@ -116,19 +116,16 @@ def count_snapshot_stream(
 ) -> StreamingQuery:
     """Cumulative counts per (trip, longitude, latitude), published at every trigger.
 
-    Each micro-batch that brings input writes the whole current result to the
-    serving table (queryable as ``global_temp.<name>``) and replaces the CSV
-    snapshot with it. A trigger without input runs no batch and writes
-    nothing.
+    Each micro-batch that brings input publishes the whole current result as
+    ``global_temp.<name>``, stored under ``serving_path``, and replaces the CSV
+    snapshot with it. The name answers from the start, also after a restart
+    without new input.
     """
     counts = activity.position_counts(_observations(records))
+    live = LiveTable(records.sparkSession, name, serving_path, counts.schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(serving_path)
-        current = spark.read.schema(schemas.POSITION_COUNTS_CSV).parquet(serving_path)
-        write_position_counts(current, snapshot_path)
-        serve_path(spark, name, serving_path)
+        write_position_counts(live.publish(batch), snapshot_path)
 
     return (
         counts.writeStream.outputMode("complete")
@@ -160,21 +157,18 @@ def status_publication_stream(
 
     Every count is kept and the whole result is re-emitted (complete mode):
     late rows always count, and state grows with the number of windows. The
-    complete counts are kept in the serving table (``global_temp.<name>``). At
+    complete counts answer as ``global_temp.<name>`` from the start. At
     each micro-batch, the rows of the newest window that ended strictly before
     the batch started go to the index, one document per (status, window
     start), replacing earlier versions.
     """
     counts = activity.status_counts(_observations(records), length, slide)
+    live = LiveTable(records.sparkSession, name, serving_path, counts.schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         as_of = dt.datetime.now(dt.timezone.utc)
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(serving_path)
-        current = spark.read.schema(schemas.STATUS_COUNTS).parquet(serving_path).select(*schemas.STATUS_COUNTS.names)
-        latest = activity.latest_closed_window(current, as_of).withColumn("doc_id", status_doc_id())
-        write_index(latest, index_target, "doc_id", fmt=fmt, batch_id=batch_id, **options)
-        serve_path(spark, name, serving_path)
+        latest = activity.latest_closed_window(live.publish(batch), as_of).withColumn("doc_id", status_doc_id())
+        write_index(latest, index_target, "doc_id", fmt=fmt, **options)
 
     return (
         counts.writeStream.outputMode("complete")
