@@ -31,10 +31,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitpulse.llm.batches import in_slices
 from transitpulse.session import table_path
 
 SLICE = 1 << 16  # characters normalised and split at once
-MEMO = 500_000  # words whose tokens a worker remembers, at most; of runs between blanks, a quarter as many
+MEMO = 200_000  # words whose tokens a worker remembers, at most; of runs between blanks, a quarter as many
 _BLANK = re.compile(r"[ \n]")
 # Below this lead byte (characters up to U+04FF) Python's and the file's
 # normalisation and character classes agree; other texts take the library's own.
@@ -228,7 +229,7 @@ def digest_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder, decimal = _coders(shared.value, True)
-        for batch in batches:
+        for batch in in_slices(batches):
             counts, ids_digests, text_digests = [], [], []
             for text in batch["text"]:
                 n, of_ids, of_text = 0, hashlib.sha256(), hashlib.sha256()
@@ -257,7 +258,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder, _ = _coders(shared.value, False)
-        for batch in batches:
+        for batch in in_slices(batches):
             found, decoded = [], []
             for text in batch["text"]:
                 decoder.reset()

@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitpulse.llm.batches import in_slices
 from transitpulse.llm.components import connected_components
 from transitpulse.llm.tallies import seen, tally
 from transitpulse.llm.words import mix, shingle_set
@@ -75,7 +76,7 @@ def _signatures(bodies: DataFrame, width: int, alike: Fraction, levels: np.ndarr
     shared = bodies.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, digests, parts, pivots = [], [], [], []
             for text in batch["text"]:
                 found = shingle_set(text.as_py(), width)
@@ -122,7 +123,7 @@ def _links(pairs: DataFrame, signatures: DataFrame, bodies: DataFrame, width: in
     shared = spark.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             batch = batch.filter(batch["doc_id"].is_valid())
             bits = hashed(batch["doc_id"].to_numpy())
             batch = batch.filter(pa.array((shared.value[bits >> 3] >> (7 - (bits & 7)) & 1).astype(bool)))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitpulse.llm.batches import in_slices
 from transitpulse.llm.boosting import Trees, fit
 from transitpulse.llm.words import shingle_hashes, word_hashes
 from transitpulse.session import table_path
@@ -88,7 +89,7 @@ def with_counts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     names = COUNTS + _MORE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [text_counts(t.as_py()) for t in batch["text"]]
             columns = np.array(rows, dtype=np.int64).reshape(-1, len(names)).T
             yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, columns)], ["id", *names])
@@ -119,7 +120,7 @@ def judge(docs: DataFrame, trees: Trees, reject_below: float = REJECT_BELOW) ->
     names = COUNTS + _MORE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             counts = np.stack([batch[c].to_numpy() for c in names], axis=1)
             score = trees.predict(features(counts))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "quality"])

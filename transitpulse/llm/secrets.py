@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitpulse.llm.batches import in_slices
 from transitpulse.session import new_run_dir, table_path
 
 
@@ -71,7 +72,7 @@ def _scan(rules: Sequence[Rule]):
     found_type = pa.list_(pa.struct([("version", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [
                 [{"version": v, "start": a, "end": b} for v in pending for a, b in find(by_version[v], text.as_py())]
                 for text, pending in zip(batch["text"], batch["versions"].to_pylist())
