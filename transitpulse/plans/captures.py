@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.operators import decode, feed
+from transitpulse.operators import decode, feed, fleet
 from transitpulse.session import new_run_dir
 from transitpulse.sources import tables
 from transitpulse.sources.messages import write_messages
@@ -47,3 +47,9 @@ def decode_frames(frames: DataFrame) -> DataFrame:
 def capture_to_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Captured lines straight to flat vehicle positions."""
     return decode_frames(feed.assemble_frames(tables.sse_lines(spark, base_dir)))
+
+
+def capture_fleet_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The vehicles in service at the end of every capture, with their latest data."""
+    frames = feed.assemble_frames(tables.sse_lines(spark, base_dir))
+    return fleet.fleet_state(decode_frames(frames), frames)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse import schemas
-from transitpulse.operators import activity, decode, history, quality, trips
+from transitpulse.operators import activity, bunching, decode, history, quality, trips
 from transitpulse.session import job_dir, new_run_dir
 from transitpulse.sources import tables
 from transitpulse.sources.index import rebuild_index
@@ -106,6 +106,11 @@ def position_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(checked.schema).parquet(out).select("seq", "reason")
 
 
+def route_bunching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Episodes in which two vehicles of a route run within half a kilometre of each other."""
+    return bunching.route_bunching(tables.position_log(spark, base_dir))
+
+
 def trip_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consecutive legs of every trip with their rounded length."""
     return trips.trip_legs(tables.position_log(spark, base_dir))
