@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.operators import decode, feed, fleet
+from transitpulse import schemas
+from transitpulse.operators import decode, feed, fleet, lines
 from transitpulse.session import new_run_dir
 from transitpulse.sources import tables
 from transitpulse.sources.messages import write_messages
@@ -13,6 +14,13 @@ from transitpulse.sources.messages import write_messages
 FRAME_KEY = ["capture_id", "line_no"]
 
 
+def capture_files_to_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw capture files landed as a new version of the line log."""
+    out = new_run_dir(spark, "line_log")
+    lines.cut_lines(tables.capture_files(spark, base_dir)).write.parquet(out)
+    return spark.read.schema(schemas.SSE_LINES).parquet(out)
+
+
 def feed_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frames of every capture, each data line named by the latest event line."""
     return feed.assemble_frames(tables.sse_lines(spark, base_dir))

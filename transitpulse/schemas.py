@@ -83,6 +83,16 @@ FEED_MESSAGES = T.StructType(
 )
 RECORD_KEY = ["topic", "partition", "offset"]
 
+# Raw capture files: a session's bytes, cut anywhere.
+CAPTURE_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("capture_id", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("body", T.BinaryType()),
+    ]
+)
+
 # Captured server-sent-event lines, one row per line.
 SSE_LINES = T.StructType(
     [

@@ -26,6 +26,11 @@ def feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feed_msgs", schemas.FEED_MESSAGES)
 
 
+def capture_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw capture files with their receive times."""
+    return read_table(spark, base_dir, "capture_files", schemas.CAPTURE_FILES)
+
+
 def sse_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Captured server-sent-event lines."""
     return read_table(spark, base_dir, "sse_lines", schemas.SSE_LINES)
