@@ -29,7 +29,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents are drawn so that sources, languages and topics get their shares."""
+    """Documents are drawn so that sources, languages and topics get their shares, scarce ones more than once."""
     return mixing.drawn_documents(docs)
 
 
