@@ -1,22 +1,25 @@
 """Licence scans: find licence notices by TF-IDF cosine, and let directories hand them down.
 
-Every line of every file, and the whole file where it is a licence file, is
-compared with short templates. Only words of the templates can add to the
-cosine, so the vectors are sparse and the word frequencies gathered from the
-corpus have a fixed size. A file without a notice of its own takes the licence
-of the nearest directory above it that has a licence file.
+Short templates are compared with every passage of their own length in a file,
+across line breaks, so text around a notice does not hide it. Word weights follow
+from the share of files that have the word and are bounded, so they do not
+depend on the number of files. Words that tell licences apart, such as names and
+version numbers, must be in the passage. A file without a notice of its own takes
+the licence of the nearest directory above it that has a licence file.
 
 Defined results: null and empty texts have no notice; a null path stays without
 inheritance; repeated rows are judged alike; on equal similarity the first
-template by name wins; an empty table gives no rows.
+passage wins, then the first template by name; the cosine is 0 where there is
+no notice; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,23 +31,48 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        "under the terms of the Apache License, Version 2.0",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "BSD-3-Clause": [
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ],
+    "CC-BY-4.0": [
+        "Licensed under CC BY 4.0.",
+        "Creative Commons Attribution 4.0 International Public License",
+        "licensed under a Creative Commons Attribution 4.0 International License",
+        "SPDX-License-Identifier: CC-BY-4.0",
+    ],
+    "CC-BY-NC-4.0": [
+        "Licensed under CC BY-NC 4.0.",
+        "Creative Commons Attribution-NonCommercial 4.0 International Public License",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International Public License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "under the terms of the GNU General Public License version 3",
+        "GNU General Public License v3.0",
+        "SPDX-License-Identifier: GPL-3.0",
     ],
     "MIT": [
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
+        "under the terms of the MIT License",
+        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
 }
+# A passage must have the same of these words as the template, and all of the template's numbers.
+NAMES = frozenset(
+    "apache mit bsd gnu gpl lgpl agpl lesser affero cc creative nc noncommercial sa sharealike nd noderivatives".split()
+)
 LEAST_COSINE = 0.8
+RAREST = 0.01  # share of files at which words get the largest weight; words outside the templates have it too
 LICENSE_FILES = r"(?i)^(licen[sc]e|copying|notice)[0-9]*(\.[a-z]+)?$"
 _WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 
@@ -53,33 +81,88 @@ def terms(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+@dataclass(frozen=True)
+class _Template:
+    name: str
+    size: int
+    vector: dict[str, float]  # of unit length
+    names: frozenset[str]
+    numbers: frozenset[str]
+    anchors: frozenset[str]  # every passage that is near enough has one of these
+
+
 class Matcher:
-    """Cosine of word vectors to all templates. Unknown words weigh as much as the rarest."""
+    """Finds the passage of a text that is nearest to a template, if its cosine is ``least`` or more."""
 
-    def __init__(self, templates: Mapping[str, list[str]], counts: Mapping[str, int], files: int):
+    def __init__(self, templates: Mapping[str, list[str]], counts: Mapping[str, int], files: int, least: float = LEAST_COSINE):
+        self.least = least
         self.known = {w for texts in templates.values() for t in texts for w in terms(t)}
-        self.weight = {w: math.log((files + 1) / (counts.get(w, 0) + 1)) + 1 for w in self.known}
-        self.other = math.log(files + 1) + 1
-        self.templates = [(name, self.vector(terms(t))) for name in sorted(templates) for t in templates[name]]
-
-    def vector(self, words: list[str]) -> dict[str, float]:
-        """Word to its share of the unit vector, words outside the templates included in the length only."""
-        counts = Counter(words)
-        weighed = {w: n * self.weight.get(w, self.other) for w, n in counts.items()}
+        self.weight = {w: 1 - math.log(max(counts.get(w, 0) / max(files, 1), RAREST)) for w in self.known}
+        self.other = 1 - math.log(RAREST)
+        self.templates = [self._template(name, terms(t)) for name in sorted(templates) for t in templates[name]]
+        self.anchors = frozenset().union(*(t.anchors for t in self.templates))
+
+    def _template(self, name: str, words: list[str]) -> _Template:
+        weighed = {w: n * self.weight[w] for w, n in Counter(words).items()}
         length = math.sqrt(sum(v * v for v in weighed.values()))
-        return {w: v / length for w, v in weighed.items() if w in self.known}
+        vector = {w: v / length for w, v in weighed.items()}
+        names, numbers = NAMES.intersection(words), frozenset(w for w in words if w[0].isdigit())
+        heaviest = sorted(vector, key=lambda w: (-vector[w], w))
+        anchors = [w for w in heaviest if w in names or w in numbers][:1]
+        if not anchors:
+            # Without these words, what a passage shares with the template is too little for the cosine.
+            missing = 0.0
+            while missing <= 1 - self.least**2 and len(anchors) < len(heaviest):
+                missing += vector[heaviest[len(anchors)]] ** 2
+                anchors.append(heaviest[len(anchors)])
+        return _Template(name, len(words), vector, names, numbers, frozenset(anchors))
+
+    def _passages(self, words: list[str], places: list[int], template: _Template) -> Iterator[tuple[int, float]]:
+        """Start and cosine of every passage of the template's size that covers one of the ascending places."""
+        size = min(template.size, len(words))
+        spans: list[list[int]] = []
+        for i in places:
+            first, last = max(0, i - size + 1), min(i, len(words) - size)
+            if spans and first <= spans[-1][1] + 1:
+                spans[-1][1] = last
+            else:
+                spans.append([first, last])
+        weight, vector = self.weight, template.vector
+        for first, last in spans:
+            counts, product, square = Counter(), 0.0, 0.0
+            for end in range(first, last + size):
+                start = end - size + 1
+                if start > first:
+                    w = words[start - 1]
+                    v = weight.get(w, self.other)
+                    counts[w] -= 1
+                    product -= v * vector.get(w, 0.0)
+                    square -= v * v * (2 * counts[w] + 1)
+                w = words[end]
+                v = weight.get(w, self.other)
+                product += v * vector.get(w, 0.0)
+                square += v * v * (2 * counts[w] + 1)
+                counts[w] += 1
+                if start >= first:
+                    yield start, product / math.sqrt(square)
 
     def best(self, text: str) -> tuple[str | None, float]:
         words = terms(text)
-        # Templates have unit length, so what a text has of their words bounds every cosine.
-        if len(self.known.intersection(words)) < 2:
+        if self.anchors.isdisjoint(words):
             return None, 0.0
-        vector = self.vector(words)
-        found, most = None, 0.0
-        for name, template in self.templates:
-            cosine = sum(v * template.get(w, 0.0) for w, v in vector.items())
-            if cosine > most + 1e-12:
-                found, most = name, cosine
+        places = defaultdict(list)
+        for i, w in enumerate(words):
+            if w in self.anchors:
+                places[w].append(i)
+        found, most, at = None, 0.0, 0
+        for template in self.templates:
+            near = sorted(i for w in template.anchors for i in places.get(w, ()))
+            for start, cosine in self._passages(words, near, template):
+                if cosine < self.least - 1e-9 or not (cosine > most + 1e-9 or (cosine > most - 1e-9 and start < at)):
+                    continue
+                passage = set(words[start : start + template.size])
+                if passage & NAMES == template.names and template.numbers <= passage:
+                    found, most, at = template.name, cosine, start
         return found, min(most, 1.0)
 
 
@@ -105,21 +188,15 @@ def own_licenses(
     files: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, least: float = LEAST_COSINE
 ) -> DataFrame:
     """path, own (the licence its text names, or null) and its cosine, for every file."""
-    name = F.element_at(F.split("path", "/"), -1)
-    whole = F.coalesce(F.regexp_like(name, F.lit(LICENSE_FILES)), F.lit(False))
-    rows = files.select("path", F.coalesce("text", F.lit("")).alias("text"), whole.alias("whole"))
+    rows = files.select("path", F.coalesce("text", F.lit("")).alias("text"))
     counts, total = _term_counts(rows, Matcher(templates, {}, 0).known)
-    matcher = Matcher(templates, counts, total)
+    matcher = Matcher(templates, counts, total, least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text, is_license in zip(batch["text"], batch["whole"].to_pylist()):
-                text = text.as_py()
-                passages = [*text.split("\n"), text] if is_license else text.split("\n")
-                found.append(max((matcher.best(p) for p in passages), key=lambda x: x[1]))
-            own = pa.array([n if c >= least else None for n, c in found], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["path"], own, pa.array([c for _, c in found], pa.float64())], ["path", "own", "cosine"])
+            found = [matcher.best(text.as_py()) for text in batch["text"]]
+            own, cosines = pa.array([n for n, _ in found], pa.string()), pa.array([c for _, c in found], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch["path"], own, cosines], ["path", "own", "cosine"])
 
     return rows.mapInArrow(run, "path string, own string, cosine double")
 
