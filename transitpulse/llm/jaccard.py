@@ -139,6 +139,15 @@ def _links(pairs: DataFrame, signatures: DataFrame, bodies: DataFrame, width: in
     return spark.read.parquet(f"{folder}/links")
 
 
+def _main_components(held: DataFrame) -> DataFrame:
+    """The largest component of every pivot, of equally large ones the one with the largest id, and their number.
+
+    Both sides of a join compute this, so it must not depend on the order of rows.
+    """
+    largest = F.max_by("component", F.struct("size", "component"))
+    return held.groupBy("pivot").agg(largest.alias("main"), F.count("*").alias("components"))
+
+
 def similar_groups(docs: DataFrame, width: int = 5, alike: Fraction = Fraction(4, 5)) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id reachable over links) of every document."""
     spark = docs.sparkSession
@@ -169,8 +178,7 @@ def similar_groups(docs: DataFrame, width: int = 5, alike: Fraction = Fraction(4
     placed = regions.drop("centre").join(known.withColumnRenamed("node", "doc"), "doc", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc"))
     held = placed.groupBy("pivot", "component").agg(F.count("*").alias("size"))
-    main = held.groupBy("pivot").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("components"))
-    open_rows = placed.join(main.where("components > 1").select("pivot", "main"), "pivot")
+    open_rows = placed.join(_main_components(held).where("components > 1").select("pivot", "main"), "pivot")
     outside = open_rows.where("component <> main")
     across = (
         (F.col("a.pivot") == F.col("b.pivot"))
