@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from transitpulse.llm.batches import in_slices
 from transitpulse.llm.components import connected_components
+from transitpulse.llm.ids import document_key
 from transitpulse.llm.tallies import seen, tally
 from transitpulse.llm.words import mix, shingle_set
 from transitpulse.session import new_run_dir, table_path
@@ -205,7 +206,10 @@ def document_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, alike: Fraction = Fraction(4, 5)) -> DataFrame:
-    """The documents without near copies: of every group, the one with the smallest id stays."""
-    groups = similar_groups(docs, width, alike)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The documents without near copies: of every group, the one with the smallest id stays.
+
+    Documents without an id are compared too, and come after those with one; equal texts among them are one document.
+    """
+    groups = similar_groups(docs.select(document_key().alias("doc_id"), "text"), width, alike)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", document_key()).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.llm.batches import in_slices
+from transitpulse.llm.ids import document_key
 from transitpulse.llm.boosting import Trees, fit
 from transitpulse.llm.words import shingle_hashes, word_hashes
 from transitpulse.session import table_path
@@ -144,7 +145,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    verdicts = judge(docs, train(docs, spark.read.parquet(table_path(base_dir, "labels"))))
-    kept = verdicts.where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The documents that pass, with their own columns. Those without an id are judged by their text like all others."""
+    trees = train(docs, spark.read.parquet(table_path(base_dir, "labels")))
+    verdicts = judge(docs.select(document_key().alias("doc_id"), "text"), trees)
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", document_key()).join(kept, "_key", "left_semi").select(*docs.columns)
