@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -33,8 +34,8 @@ from transitpulse.session import new_run_dir, table_path
 
 ROLL_BYTES = 64 << 20  # a file is closed at this size
 READ_BYTES = 1 << 20
-MOST_HEADER = 1 << 16
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
+_MARK = re.compile(re.escape(_MEMBER) + b"|" + re.escape(_VERSION))
 _GAP, _RECORD = "gap", "record"
 
 
@@ -113,6 +114,7 @@ class _Window:
     start: int = 0
     data: bytearray = field(default_factory=bytearray)
     ended: bool = False
+    blank: float = -1  # place in the stream of the last blank line found, infinite if none is left
 
     def fill(self, size: int) -> bool:
         """Hold ``size`` bytes or more, if the stream has them."""
@@ -122,6 +124,18 @@ class _Window:
             self.ended = not more
         return len(self.data) >= size
 
+    def blank_line(self) -> int:
+        """Where the first blank line is, or -1. Headers have no greatest length (think of data: URIs), so this
+        reads on to the stream's end; the place is kept, so many damaged headers cost one search."""
+        if self.blank < self.start:
+            searched = 0
+            while (found := self.data.find(b"\r\n\r\n", searched)) < 0:
+                searched = max(0, len(self.data) - 3)
+                if not self.fill(len(self.data) + 1):
+                    break
+            self.blank = self.start + found if found >= 0 else float("inf")
+        return -1 if self.blank == float("inf") else int(self.blank) - self.start
+
     def drop(self, size: int) -> None:
         del self.data[:size]
         self.start += size
@@ -131,7 +145,7 @@ def _parse(data: bytes | bytearray, offset: int) -> tuple[Record, int]:
     """The record at the start of ``data`` and its size; ``data`` holds all of it."""
     if not data.startswith(_VERSION):
         raise Damaged("no version line")
-    end = data.find(b"\r\n\r\n", 0, MOST_HEADER)
+    end = data.find(b"\r\n\r\n")
     if end < 0:
         raise Damaged("header has no end")
     headers = parse_headers(bytes(data[:end]))
@@ -171,10 +185,13 @@ def _member(window: _Window) -> tuple[Record, int]:
 
 def _plain(window: _Window) -> tuple[Record, int]:
     """The uncompressed record at the window's start, and its size."""
-    window.fill(MOST_HEADER)
-    end = window.data.find(b"\r\n\r\n", 0, MOST_HEADER)
-    length = parse_headers(bytes(window.data[: max(end, 0)])).get("content-length", "")
-    if window.data.startswith(_VERSION) and length.isdecimal() and not window.fill(end + 8 + int(length)):
+    if not window.data.startswith(_VERSION):
+        raise Damaged("no version line")
+    end = window.blank_line()
+    if end < 0:
+        raise Damaged("header has no end")
+    length = parse_headers(bytes(window.data[:end])).get("content-length", "")
+    if length.isdecimal() and not window.fill(end + 8 + int(length)):
         raise Damaged("record is cut off")
     return _parse(window.data, window.start)
 
@@ -182,7 +199,7 @@ def _plain(window: _Window) -> tuple[Record, int]:
 def salvage(source) -> Iterator[Record | Gap]:
     """Every valid record of a binary stream, in order, and the gaps between them.
 
-    Works on gzip and plain archives, holding one record at a time.
+    Works on gzip and plain archives, holding one record at a time (in plain ones, all up to the next blank line).
     """
     window, gap = _Window(source), None
     while window.fill(1):
@@ -195,9 +212,8 @@ def salvage(source) -> Iterator[Record | Gap]:
             # Step on to the next place that may begin a record; a mark may lie across two reads.
             window.drop(1)
             while window.fill(len(_VERSION)):
-                marks = [i for i in (window.data.find(_MEMBER), window.data.find(_VERSION)) if i >= 0]
-                if marks:
-                    window.drop(min(marks))
+                if mark := _MARK.search(window.data):
+                    window.drop(mark.start())
                     break
                 window.drop(len(window.data) - len(_VERSION) + 1)
             else:
