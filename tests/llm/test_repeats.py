@@ -66,7 +66,7 @@ def test_report_of_texts(spark):
         assert row[1:] == (
             len(runs), *longest, exponent, sha("".join("%d,%d,%d\n" % r for r in runs)),
             sha(" ".join(w for i, w in enumerate(words) if i not in dropped)),
-        )
+        )
     long = next(r for r in found if r.doc_id == texts.index("x y " * 60_000))
     assert (long.start, long.length, long.period, long.collapsed_sha256) == (0, 120_000, 2, sha("x y"))
     assert repeats.run_report(docs.where("false")).count() == 0

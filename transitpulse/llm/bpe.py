@@ -10,7 +10,8 @@ character is complete.
 
 Defined results: a null or empty text has no tokens and decodes to an empty
 text; repeated rows are encoded alike; other columns are carried along where a
-function returns documents.
+function returns documents. A stretch of text without any blank or line break is
+normalised as a whole, so memory follows the longest such stretch.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitpulse.llm.batches import in_slices
 from transitpulse.session import table_path
@@ -253,8 +255,10 @@ def digest_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Every document with its token ids and the plain text that they decode to."""
+    """Every document with ``n_tokens``, its ``token_ids`` and the plain text that they decode to instead of ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    made = T.StructType.fromDDL("n_tokens long, token_ids array<int>, decoded string")
+    carried = [c for c in docs.columns if c not in ("text", *made.names)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder, _ = _coders(shared.value, False)
@@ -267,16 +271,12 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 decoded.append("".join([*map(decoder.feed, parts), decoder.feed([], True)]))
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.int32), *found])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["lang"], batch["source"], pa.array(np.diff(offsets).astype(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array(decoded, pa.string())],
-                ["doc_id", "lang", "source", "n_tokens", "token_ids", "decoded"],
-            )
-
-    rows = docs.select(F.col("doc_id").cast("long"), "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(
-        run, "doc_id long, lang string, source string, n_tokens long, token_ids array<int>, decoded string"
-    )
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+            columns = [pa.array(np.diff(offsets).astype(np.int64)), ids, pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in carried], *columns], [*carried, *made.names])
+
+    rows = docs.select(*carried, F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInArrow(run, T.StructType([*[docs.schema[c] for c in carried], *made.fields]))
 
 
 def document_tokens(spark: SparkSession, base_dir: str, vocabulary_path: str | None = None) -> DataFrame:

@@ -93,7 +93,7 @@ def _signatures(bodies: DataFrame, width: int, alike: Fraction, levels: np.ndarr
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  _lists(parts, pa.int32()), _lists(pivots, pa.int64())],
                 ["doc_id", "n", "digest", "parts", "pivots"],
-            )
+            )
 
     return bodies.mapInArrow(run, "doc_id long, n long, digest binary, parts array<int>, pivots array<long>")
 
@@ -211,5 +211,6 @@ def one_of_each_group(docs: DataFrame, width: int = 5, alike: Fraction = Fractio
     Documents without an id are compared too, and come after those with one; equal texts among them are one document.
     """
     groups = similar_groups(docs.select(document_key().alias("doc_id"), "text"), width, alike)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", document_key()).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    keyed = docs.select(document_key().alias("key"), F.struct(*docs.columns).alias("document"))
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")

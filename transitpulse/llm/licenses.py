@@ -5,10 +5,13 @@ across line breaks, so text around a notice does not hide it. Word weights follo
 from the share of files that have the word and are bounded, so they do not
 depend on the number of files. Words that tell licences apart, such as names and
 version numbers, must be in the passage. A file without a notice of its own takes
-the licence of the nearest directory above it that has a licence file.
+the licence of the nearest directory above it that has a licence file. A licence
+file or a notice that fits no template is an unknown licence. It is handed down
+like any other, so nothing below it takes a licence from further up.
 
-Defined results: null and empty texts have no notice; a null path stays without
-inheritance; repeated rows are judged alike; on equal similarity the first
+Defined results: null and empty texts have no notice, and an empty licence file
+hands nothing down; a null path stays without inheritance; of several licence files
+in a directory the first known licence by name counts; repeated rows are judged alike; on equal similarity the first
 passage wins, then the first template by name; the cosine is 0 where there is
 no notice; an empty table gives no rows.
 """
@@ -27,6 +30,12 @@ from pyspark.sql import functions as F
 
 # Licence notices as they stand in file headers, and the opening of licence files.
 TEMPLATES = {
+    "AGPL-3.0": [
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "GNU Affero General Public License v3.0",
+        "SPDX-License-Identifier: AGPL-3.0",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
@@ -34,7 +43,14 @@ TEMPLATES = {
         "under the terms of the Apache License, Version 2.0",
         "SPDX-License-Identifier: Apache-2.0",
     ],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License.",
+        "BSD 2-Clause License",
+        "SPDX-License-Identifier: BSD-2-Clause",
+    ],
     "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
+        "BSD 3-Clause License",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "SPDX-License-Identifier: BSD-3-Clause",
@@ -59,6 +75,23 @@ TEMPLATES = {
         "GNU General Public License v3.0",
         "SPDX-License-Identifier: GPL-3.0",
     ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "LGPL-2.1": [
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+        "GNU Lesser General Public License v2.1",
+        "SPDX-License-Identifier: LGPL-2.1",
+    ],
+    "LGPL-3.0": [
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "GNU Lesser General Public License v3.0",
+        "SPDX-License-Identifier: LGPL-3.0",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -66,14 +99,25 @@ TEMPLATES = {
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
 }
+UNKNOWN = "unknown"
+# What a notice says whatever the licence.
+_NOTICE = re.compile(
+    r"spdx-license-identifier:|\b(?:(?:licen[sc]ed|released|distributed|available) under|under the terms of|governed by|subject to)\b[^.]{0,120}\blicen[sc]e"
+    r"|\blicen[sc]ed under\b"
+)
 # A passage must have the same of these words as the template, and all of the template's numbers.
 NAMES = frozenset(
-    "apache mit bsd gnu gpl lgpl agpl lesser affero cc creative nc noncommercial sa sharealike nd noderivatives".split()
+    "apache mit bsd isc mpl mozilla gnu gpl lgpl agpl lesser affero cc creative nc noncommercial sa sharealike nd noderivatives".split()
 )
 LEAST_COSINE = 0.8
 RAREST = 0.01  # share of files at which words get the largest weight; words outside the templates have it too
-LICENSE_FILES = r"(?i)^(licen[sc]e|copying|notice)[0-9]*(\.[a-z]+)?$"
+LICENSE_FILES = re.compile(r"(?i)(licen[sc]e|copying|notice)[0-9]*(\.[a-z]+)?")
 _WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 
 
@@ -184,17 +228,27 @@ def _term_counts(files: DataFrame, known: set[str]) -> tuple[dict[str, int], int
     return counts, counts.pop("", 0)
 
 
+def names_a_license(path: str | None, text: str) -> bool:
+    """Whether a text speaks of its licence, be it one that no template describes."""
+    if path and LICENSE_FILES.fullmatch(path.rpartition("/")[2]):
+        return not text.isspace() and bool(text)
+    return bool(_NOTICE.search(" ".join(text.lower().split()))) if "licen" in text.lower() else False
+
+
 def own_licenses(
     files: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, least: float = LEAST_COSINE
 ) -> DataFrame:
-    """path, own (the licence its text names, or null) and its cosine, for every file."""
+    """path, own (the licence its text names, ``UNKNOWN``, or null) and its cosine, for every file."""
     rows = files.select("path", F.coalesce("text", F.lit("")).alias("text"))
     counts, total = _term_counts(rows, Matcher(templates, {}, 0).known)
     matcher = Matcher(templates, counts, total, least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [matcher.best(text.as_py()) for text in batch["text"]]
+            found = []
+            for path, text in zip(batch["path"].to_pylist(), batch["text"].to_pylist()):
+                own, cosine = matcher.best(text)
+                found.append((own or (UNKNOWN if names_a_license(path, text) else None), cosine))
             own, cosines = pa.array([n for n, _ in found], pa.string()), pa.array([c for _, c in found], pa.float64())
             yield pa.RecordBatch.from_arrays([batch["path"], own, cosines], ["path", "own", "cosine"])
 
@@ -211,8 +265,11 @@ def inherited_licenses(files: DataFrame, templates: Mapping[str, list[str]] = TE
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
     placed = own.withColumn("folder", folder)
-    is_license = F.regexp_like(F.element_at(parts, -1), F.lit(LICENSE_FILES))
-    given = placed.where(F.col("own").isNotNull() & is_license).groupBy(F.col("folder").alias("above")).agg(F.min("own").alias("given"))
+    is_license = F.regexp_like(F.element_at(parts, -1), F.lit(f"^(?:{LICENSE_FILES.pattern})$"))
+    known = F.min(F.when(F.col("own") != UNKNOWN, F.col("own")))
+    given = placed.where(F.col("own").isNotNull() & is_license).groupBy(F.col("folder").alias("above")).agg(
+        F.coalesce(known, F.lit(UNKNOWN)).alias("given")
+    )
     steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
     folders = files.select(folder.alias("folder")).where("folder is not null").distinct()

@@ -7,6 +7,9 @@ so a placement costs a few steps however many rows are open. Packing works on
 blocks of a bounded number of tokens, so a task's memory does not follow its
 input, and at most one poorly filled row per block remains.
 
+Packed rows are stored as binary matrices of token ids, ready to be mapped into
+memory, beside an index of lengths, resets and origins.
+
 Defined results: null and empty texts have no tokens and appear in no row;
 repeated rows are packed as often as they occur; an empty table gives no rows.
 """
@@ -15,6 +18,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -24,15 +29,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.session import table_path
+from transitpulse.llm.batches import in_slices
+from transitpulse.llm.warc import open_folder
+from transitpulse.session import new_run_dir, table_path
 
 ROW_TOKENS = 2048
 BLOCK_TOKENS = 1 << 21
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PACKED = (
-    "token_ids binary, lengths array<int>, cumulative_lengths array<int>, position_resets array<int>, "
-    "doc_ids array<long>, doc_offsets array<long>"
+ROLL_BYTES = 256 << 20  # a matrix file is closed once it is this large
+_INDEX = (
+    "lengths array<int>, cumulative_lengths array<int>, position_resets array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
+_PACKED = f"token_ids binary, {_INDEX}"
+# The tokenizer's pattern gives up on longer runs of white space, so these are cut.
+_LONG_BLANK = re.compile(r"(\s{65536})")
 
 
 class Rooms:
@@ -124,7 +134,8 @@ def pack(docs: DataFrame, ranks: str, room: int = ROW_TOKENS) -> DataFrame:
         pieces, held = [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tokenizer.encode_to_numpy(text.as_py(), disallowed_special=()).astype("<u4")
+                parts = [tokenizer.encode_to_numpy(part, disallowed_special=()) for part in _LONG_BLANK.split(text.as_py())]
+                ids = np.concatenate(parts).astype("<u4")
                 for start in range(0, len(ids), room):
                     pieces.append((doc, start, ids[start : start + room]))
                     held += len(pieces[-1][2])
@@ -138,8 +149,59 @@ def pack(docs: DataFrame, ranks: str, room: int = ROW_TOKENS) -> DataFrame:
     return rows.mapInArrow(run, _PACKED)
 
 
+def write_matrices(packed: DataFrame, folder: str, room: int = ROW_TOKENS) -> DataFrame:
+    """Store packed rows under ``folder``; returns the index: ``file``, ``row`` in it, and the columns beside the ids.
+
+    A file is a matrix of little-endian 32-bit ids with ``room`` columns and nothing else. Only files of finished
+    tasks are in the index, so what a lost task left behind is never read.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(folder)
+        out, name, rows = None, "", 0
+        for batch in batches:
+            if out is None or rows * room * 4 >= ROLL_BYTES:
+                if out is not None:
+                    out.close()
+                system.create_dir(root)
+                name, rows = f"{uuid.uuid4().hex}.u32", 0
+                out = system.open_output_stream(f"{root}/{name}", compression=None)
+            for ids in batch["token_ids"]:
+                out.write(ids.as_buffer())
+            places = [pa.array([name] * batch.num_rows, pa.string()), pa.array(range(rows, rows + batch.num_rows), pa.int64())]
+            rows += batch.num_rows
+            yield pa.RecordBatch.from_arrays([*places, *batch.columns[1:]], ["file", "row", *batch.schema.names[1:]])
+        if out is not None:
+            out.close()
+
+    packed.mapInArrow(run, f"file string, row long, {_INDEX}").write.parquet(f"{folder}/index")
+    return packed.sparkSession.read.parquet(f"{folder}/index")
+
+
+def read_matrices(index: DataFrame, folder: str, room: int = ROW_TOKENS) -> DataFrame:
+    """The rows of the index with their ``token_ids``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(folder)
+        name, source = None, None
+        for batch in in_slices(batches):
+            found = []
+            for file, row in zip(batch["file"].to_pylist(), batch["row"].to_pylist()):
+                if file != name:
+                    name, source = file, system.open_input_file(f"{root}/{file}")
+                found.append(source.read_at(room * 4, row * room * 4))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), *batch.columns[2:]], ["token_ids", *batch.schema.names[2:]])
+
+    return index.mapInArrow(run, _PACKED)
+
+
 def packed_documents(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """All stored documents in packed rows. The vocabulary defaults to the byte-level file in ``$TOKENIZER_DIR``."""
+    """All stored documents in packed rows, written as matrices to the shared folder and read from there.
+
+    The vocabulary defaults to the byte-level file in ``$TOKENIZER_DIR``.
+    """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    folder = new_run_dir(spark, "packed")
     with open(path, encoding="ascii") as file:
-        return pack(spark.read.parquet(table_path(base_dir, "documents")), file.read())
+        packed = pack(spark.read.parquet(table_path(base_dir, "documents")), file.read())
+    return read_matrices(write_matrices(packed, folder), folder)

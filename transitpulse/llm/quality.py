@@ -6,8 +6,8 @@ trees fitted to labelled documents. Repetition, symbols and duplicate lines can
 only lower the model's verdict, which keeps it sane outside the labelled range.
 
 Defined results: a null or empty text has no words and fails; repeated rows are
-judged alike; other columns are carried along; without usable labels the trees
-keep what the limits keep.
+judged alike, with or without an id; other columns are carried along; without
+usable labels the trees keep what the limits keep.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.llm.batches import in_slices
-from transitpulse.llm.ids import document_key
 from transitpulse.llm.boosting import Trees, fit
 from transitpulse.llm.words import shingle_hashes, word_hashes
 from transitpulse.session import table_path
@@ -37,7 +36,7 @@ _STATS = ", ".join(f"{c} long" for c in COUNTS + _MORE)
 FEATURES = (
     "words", "word_length", "symbols", "dup_lines", "repeats", "line_words", "upper", "digits", "punctuation",
     "exclaims", "distinct", "same_word_runs",
-)
+)
 MONOTONE = {FEATURES.index(f): -1 for f in ("symbols", "dup_lines", "repeats", "exclaims", "same_word_runs")}
 
 _SYMBOLS = np.frombuffer(b"#*$%&|<>", dtype=np.uint8)
@@ -82,7 +81,13 @@ def features(counts: np.ndarray) -> np.ndarray:
     return np.stack(
         [np.log1p(n), chars / some, symbols / some, dup / line, repeated / some, n / line, upper / char,
          digits / char, points / some, exclaims / some, distinct / some, again / some], axis=1
-    )
+    )
+
+
+def _count_rows(texts: pa.Array) -> np.ndarray:
+    """A row of counts for every text; null is empty."""
+    rows = [text_counts(t.as_py() or b"") for t in texts.cast(pa.binary())]
+    return np.array(rows, dtype=np.int64).reshape(-1, len(COUNTS + _MORE))
 
 
 def with_counts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,13 +96,11 @@ def with_counts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            rows = [text_counts(t.as_py()) for t in batch["text"]]
-            columns = np.array(rows, dtype=np.int64).reshape(-1, len(names)).T
+            columns = _count_rows(batch["text"]).T
             yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, columns)], ["id", *names])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_col).alias("id"), body.alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"id {kind}, {_STATS}").withColumnRenamed("id", id_col)
 
 
@@ -116,26 +119,27 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Tree
     return fit(features(counts), np.array([r[0] for r in data], dtype=float), MONOTONE)
 
 
+def verdicts(counts: np.ndarray, trees: Trees, reject_below: float = REJECT_BELOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For rows of counts: whether a fixed limit fails, whether the document is kept, and the trees' probability."""
+    words, repeated = counts[:, COUNTS.index("n_words")], counts[:, COUNTS.index("n_repeat_words")]
+    failed = (words < LEAST_WORDS) | (repeated > MOST_REPEATED * words)
+    quality = trees.predict(features(counts))
+    return failed, ~failed & (quality >= reject_below), quality
+
+
 def judge(docs: DataFrame, trees: Trees, reject_below: float = REJECT_BELOW) -> DataFrame:
-    """doc_id, the counts, ``base_failed`` (a fixed limit), ``quality`` (the trees' probability) and ``kept``."""
-    names = COUNTS + _MORE
+    """doc_id, the counts, ``base_failed`` (a fixed limit), ``kept`` and ``quality`` (the trees' probability)."""
+    names = ["doc_id", *COUNTS, "base_failed", "kept", "quality"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            counts = np.stack([batch[c].to_numpy() for c in names], axis=1)
-            score = trees.predict(features(counts))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "quality"])
-
-    counted = with_counts(docs)
-    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    id_kind = docs.schema["doc_id"].dataType.simpleString()
-    return counted.mapInArrow(run, f"doc_id {id_kind}, {_STATS}, quality double").select(
-        "doc_id",
-        *COUNTS,
-        failed.alias("base_failed"),
-        (~failed & (F.col("quality") >= reject_below)).alias("kept"),
-        "quality",
-    )
+            counts = _count_rows(batch["text"])
+            columns = [*counts.T[: len(COUNTS)], *verdicts(counts, trees, reject_below)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns)], names)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    counted = ", ".join(f"{c} long" for c in COUNTS)
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {counted}, base_failed boolean, kept boolean, quality double")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,8 +149,12 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that pass, with their own columns. Those without an id are judged by their text like all others."""
+    """The documents that pass, with their own columns, judged where they are read."""
     trees = train(docs, spark.read.parquet(table_path(base_dir, "labels")))
-    verdicts = judge(docs.select(document_key().alias("doc_id"), "text"), trees)
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", document_key()).join(kept, "_key", "left_semi").select(*docs.columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            _, kept, _ = verdicts(_count_rows(batch["text"]), trees)
+            yield batch.filter(pa.array(kept))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.llm.batches import in_slices
-from transitpulse.session import new_run_dir, table_path
+from transitpulse.session import job_dir, table_path
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[A-Za-z0-9+/=\s]+", 64),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 24),
 )
@@ -147,9 +147,12 @@ def _joined(findings) -> F.Column:
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secrets of every document: counts of the three basic kinds and all spans as text."""
+    """Secrets of every document: counts of the three basic kinds and all spans as text.
+
+    The ledger stays in the shared folder, so a later run scans only texts that are new since.
+    """
     docs = spark.read.parquet(table_path(base_dir, "documents"))
-    found = scan(docs, new_run_dir(spark, "secret-ledger"), path="doc_id")
+    found = scan(docs, job_dir(spark, "secret-ledger", base_dir), path="doc_id")
     count = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("findings", lambda x: x["kind"].isin([r.kind for r in BASE_RULES]))
     return found.select(

@@ -57,9 +57,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame, otherwise: str = "allow", url:
 
     host, path = host_and_path(F.col(url))
     own = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
-    rows = urls.select(*own, host.alias("host"), path.alias("path"))
+    rows = urls.select(F.struct(*own).alias("page"), host.alias("host"), path.alias("path"))
     if not shapes:
-        return rows.select("*", F.lit(None).cast("string").alias("rule"), F.lit(otherwise).alias("verdict"))
+        return rows.select("page.*", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(otherwise).alias("verdict"))
     places = rows.select("host", "path").distinct()
     fits = lambda n, size: (labels >= n) & (F.length("path") >= size)
     expressions = F.array_compact(
@@ -75,7 +75,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, otherwise: str = "allow", url:
         .select("host", "path", "best.rule", "best.rule_verdict")
     )
     verdict = F.coalesce("rule_verdict", F.lit(otherwise)).alias("verdict")
-    return rows.join(found, ["host", "path"], "left").select(*own, "host", "path", "rule", verdict)
+    return rows.join(found, ["host", "path"], "left").select("page.*", "host", "path", "rule", verdict)
 
 
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

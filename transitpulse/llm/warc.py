@@ -228,8 +228,10 @@ def salvage(source) -> Iterator[Record | Gap]:
         yield Gap(gap.start, window.start, gap.reason)
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The folder's file system and its path there. Spark writes local folders as ``/a``, ``file:/a`` or ``file:///a``."""
+    local = re.fullmatch("(?:file:)?/*(/.*)", folder)
+    return fs.FileSystem.from_uri(f"file://{local[1]}" if local else folder)
 
 
 def write_archive(rows: DataFrame, folder: str) -> DataFrame:
@@ -246,7 +248,7 @@ def write_archive(rows: DataFrame, folder: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, target, out, size, records = [], None, None, 0, 0
-        system, root = _open_folder(folder)
+        system, root = open_folder(folder)
         for batch in batches:
             for key, uri, payload, refers_to in zip(*(batch[c] for c in ("id", "uri", "payload", "refers_to"))):
                 if out is None:
@@ -295,10 +297,10 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
             "file": file, "kind": _RECORD, "start": found.offset, "id": bare(of("warc-record-id")) or None,
             "type": of("warc-type"), "uri": of("warc-target-uri"), "payload_bytes": found.payload_length,
             "payload_digest": of("warc-payload-digest", "").removeprefix("sha1:"), "refers_to": bare(of("warc-refers-to")),
-        }
+        }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_folder(folder)
+        system, root = open_folder(folder)
         for batch in batches:
             for file in batch["file"].to_pylist():
                 rows = []
