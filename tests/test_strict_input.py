@@ -16,7 +16,7 @@ AT = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 @pytest.mark.parametrize("text, frames", [
     ('{"id":"a","id":"b"}', 1), ("{'id':'a'}", 0), ('{"id":"a\tb"}', 0), ("1], [2", 0), ('{"id":"a"}]', 0), ('  {"id":"a"} ', 1), ("7", 1),
-])
+])
 def test_captured_line_gives_a_frame_or_nothing(spark, text, frames):
     lines = spark.createDataFrame([("c", 1, AT, "event:\tupdate "), ("c", 2, AT, f"data:{text}")], schemas.SSE_LINES)
     found = feed.assemble_frames(lines)
