@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitpulse.functions.geo import utc_date
-from transitpulse.operators.sequence import number_runs
+from transitpulse.operators.sequence import number_runs, running_total
 
 # Window geometry of the live status counts: 30 s windows starting every 15 s.
 STATUS_WINDOW = "30 seconds"
@@ -214,3 +214,49 @@ def stop_travel_times(log: DataFrame, seconds: int = 300) -> DataFrame:
         F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col("_s"))).alias("median_s"),
         F.min(F.when(F.col("_upto") * 10 >= F.col("_all") * 9, F.col("_s"))).alias("p90_s"),
     )
+
+
+# A vehicle that is silent for longer has left its stop and come back.
+STAY_GAP_SECONDS = 600
+
+
+def stop_stays(log: DataFrame, seconds: int = 300) -> DataFrame:
+    """Stays of vehicles at stops, whatever their trip: id, stop, ``first_at`` and ``last_at``.
+
+    A stay is a run of consecutive observations of a vehicle that are all ``STOPPED_AT`` one stop, without a silence
+    longer than :data:`STAY_GAP_SECONDS`. Time segments are shorter than that.
+    """
+    parts = _stays(log, ["id"], F.when(F.col("current_status") == STOPPED, F.col("stop")), seconds)
+    order = Window.partitionBy("id").orderBy("_segment", "_run")
+    silent = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(order)) > STAY_GAP_SECONDS * 1_000_000
+    goes_on = F.col("place").eqNullSafe(F.lag("place").over(order)) & ~silent
+    parts = parts.withColumn("_starts", (~F.coalesce(goes_on, F.lit(False))).cast("long"))
+    parts = parts.withColumn("_stay", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    stays = parts.where(F.col("place").isNotNull()).groupBy("id", F.col("place").alias("stop"), "_stay")
+    return stays.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")).drop("_stay")
+
+
+def stop_peak_occupancy(log: DataFrame, seconds: int = 300) -> DataFrame:
+    """Per stop: its ``stays``, the most ``vehicles`` standing there at one instant, and the first such instant.
+
+    Stays include both of their ends. Arrivals and departures are summed in order of time, day by day, so a busy stop
+    is spread over many tasks.
+    """
+    stays = stop_stays(log, seconds)
+    # Stays of one vehicle that touch are one for the count of vehicles.
+    order = Window.partitionBy("stop", "id").orderBy("first_at", "last_at")
+    touches = F.coalesce(F.lag("last_at").over(order) >= F.col("first_at"), F.lit(False))
+    left_open = F.coalesce(F.lead("first_at").over(order) <= F.col("last_at"), F.lit(False))
+    stays = stays.withColumn("_comes", F.when(touches, 0).otherwise(1)).withColumn("_goes", F.when(left_open, 0).otherwise(-1))
+    moves = F.array(
+        F.struct(F.col("first_at").alias("at"), F.lit(0).alias("leaves"), F.col("_comes").alias("change")),
+        F.struct(F.col("last_at").alias("at"), F.lit(1).alias("leaves"), F.col("_goes").alias("change")),
+    )
+    moves = stays.select("stop", F.inline(moves)).groupBy("stop", "at", "leaves").agg(
+        F.sum("change").alias("change"), F.sum(1 - F.col("leaves")).alias("arrivals")
+    )
+    present = running_total(moves.withColumn("_day", utc_date("at")), ["stop"], "_day", ["at", "leaves"], "change", "vehicles")
+    peak = F.max_by(F.struct("vehicles", "at"), F.struct("vehicles", -F.unix_micros("at")))
+    return present.groupBy("stop").agg(F.sum("arrivals").alias("stays"), peak.alias("_peak")).select(
+        "stop", "stays", "_peak.vehicles", F.col("_peak.at").alias("peak_at")
+    )

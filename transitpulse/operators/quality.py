@@ -47,3 +47,10 @@ def check_fixes(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """
     checked = observations(log).join(_jumps(log, seconds), "seq", "left")
     return checked.withColumn("reason", F.coalesce(_fix_fault(), F.col("_jump"))).drop("_jump")
+
+
+def clean_fixes(log: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every observation, each once, that has no fault."""
+    needed = ["event", "id", "latitude", "longitude", "seq", "updated_at"]
+    checked = check_fixes(log.select(*dict.fromkeys([*needed, *columns])))
+    return checked.where(F.col("reason").isNull()).select(*columns)

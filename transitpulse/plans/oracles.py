@@ -2,11 +2,13 @@
 
 Each ``sql/<job>.sql`` file is standard SQL (DuckDB dialect) over the
 stored tables registered as views under their own names. They are used
-only to check the Spark jobs; the jobs never run them.
+only to check the Spark jobs; the jobs never run them. ``{{job}}`` in a
+statement stands for the SQL of another job.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -16,4 +18,5 @@ def names() -> list[str]:
 
 
 def sql(name: str) -> str:
-    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: sql(m[1]), text)

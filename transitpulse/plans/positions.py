@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse import schemas
-from transitpulse.operators import activity, bunching, decode, history, quality, trips
+from transitpulse.operators import activity, bunching, decode, history, quality, tiles, trips
 from transitpulse.session import job_dir, new_run_dir
 from transitpulse.sources import tables
 from transitpulse.sources.index import rebuild_index
@@ -106,6 +106,17 @@ def position_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(checked.schema).parquet(out).select("seq", "reason")
 
 
+def map_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable positions and their vehicles per map tile, from the whole world to a street corner."""
+    log = tables.position_log(spark, base_dir)
+    return tiles.map_tiles(quality.clean_fixes(log, "seq", "id", "latitude", "longitude"))
+
+
+def stop_peak_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many vehicles stand at each stop at once, at most, and when: what bays are planned by."""
+    return activity.stop_peak_occupancy(tables.position_log(spark, base_dir))
+
+
 def route_bunching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Episodes in which two vehicles of a route run within half a kilometre of each other."""
     return bunching.route_bunching(tables.position_log(spark, base_dir))
