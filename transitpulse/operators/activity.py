@@ -183,14 +183,12 @@ def stop_dwell_times(log: DataFrame, seconds: int = 300) -> DataFrame:
 RUN_GAP_SECONDS = 3600
 
 
-def stop_travel_times(log: DataFrame, seconds: int = 300) -> DataFrame:
-    """Travel times from each stop to the next, by UTC hour of passing the first.
+def stop_hops(log: DataFrame, seconds: int = 300) -> DataFrame:
+    """Every way of a vehicle from one stop to the next: from_stop, to_stop, the UTC ``hour`` of passing the first, whole ``seconds``.
 
     Consecutive observations of a vehicle's trip at one stop are one visit,
-    passed at its last instant. Per pair of consecutive stops and hour:
-    ``hops``, and the smallest whole seconds that at least half (``median_s``)
-    and nine tenths (``p90_s``) of them do not exceed. Segments are shorter than
-    the gap between two runs of a trip.
+    passed at its last instant. Segments are shorter than the gap between two
+    runs of a trip.
     """
     ride = ["id", "trip"]
     order = Window.partitionBy(*ride).orderBy("_segment", "_run")
@@ -200,22 +198,31 @@ def stop_travel_times(log: DataFrame, seconds: int = 300) -> DataFrame:
     visits = stays.where(~F.coalesce(F.col("_on") & (F.col("_next") == F.col("place")), F.lit(False)))
     passed = F.unix_micros("last_at")
     hops = visits.withColumn("_took", F.unix_micros(F.lead("last_at").over(order)) - passed).where("_on")
-    key = ["from_stop", "to_stop", "hour"]
-    took = hops.select(
+    return hops.select(
         F.col("place").alias("from_stop"),
         F.col("_next").alias("to_stop"),
         F.floor(F.pmod(passed, F.lit(86_400_000_000)) / 3_600_000_000).cast("int").alias("hour"),
-        F.floor(F.col("_took") / 1_000_000).alias("_s"),
-    ).groupBy(*key, "_s").agg(F.count(F.lit(1)).alias("_n"))
-    took = took.withColumn("_upto", F.sum("_n").over(Window.partitionBy(*key).orderBy("_s")))
+        F.floor(F.col("_took") / 1_000_000).alias("seconds"),
+    )
+
+
+def usual_times(hops: DataFrame, key: list[str]) -> DataFrame:
+    """Per ``key``: ``hops``, and the smallest seconds that at least half (``median_s``) and nine tenths (``p90_s``) do not exceed."""
+    took = hops.groupBy(*key, "seconds").agg(F.count(F.lit(1)).alias("_n"))
+    took = took.withColumn("_upto", F.sum("_n").over(Window.partitionBy(*key).orderBy("seconds")))
     took = took.withColumn("_all", F.sum("_n").over(Window.partitionBy(*key)))
     return took.groupBy(*key).agg(
         F.sum("_n").alias("hops"),
-        F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col("_s"))).alias("median_s"),
-        F.min(F.when(F.col("_upto") * 10 >= F.col("_all") * 9, F.col("_s"))).alias("p90_s"),
+        F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col("seconds"))).alias("median_s"),
+        F.min(F.when(F.col("_upto") * 10 >= F.col("_all") * 9, F.col("seconds"))).alias("p90_s"),
     )
 
 
+def stop_travel_times(log: DataFrame, seconds: int = 300) -> DataFrame:
+    """Travel times from each stop to the next, by UTC hour of passing the first."""
+    return usual_times(stop_hops(log, seconds), ["from_stop", "to_stop", "hour"])
+
+
 # A vehicle that is silent for longer has left its stop and come back.
 STAY_GAP_SECONDS = 600
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse import schemas
-from transitpulse.operators import activity, bunching, decode, history, quality, tiles, trips
+from transitpulse.operators import activity, bunching, decode, history, journeys, presence, quality, service, simplify, tiles, trips, zones
 from transitpulse.session import job_dir, new_run_dir
 from transitpulse.sources import tables
 from transitpulse.sources.index import rebuild_index
@@ -112,6 +112,45 @@ def map_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return tiles.map_tiles(quality.clean_fixes(log, "seq", "id", "latitude", "longitude"))
 
 
+def trip_lines_simplified(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vehicle's daily trip reduced to the points that shape its line, never more than 10 m off."""
+    log = tables.position_log(spark, base_dir)
+    points = quality.clean_fixes(log, "trip", "id", "seq", "updated_at", "latitude", "longitude")
+    points = trips.with_service_date(points.dropna(subset=["trip", "id", "updated_at"]))
+    return simplify.simplified_lines(points, activity.RIDE, new_run_dir(spark, "simplified_lines"))
+
+
+def slow_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Depots, terminals and jams of every day: where vehicles gather or crawl, at stops or not."""
+    fixes = quality.clean_fixes(tables.position_log(spark, base_dir), "seq", "id", "speed", "updated_at", "latitude", "longitude")
+    slow = trips.with_service_date(fixes.where((F.col("speed") <= zones.SLOW) & F.col("updated_at").isNotNull()))
+    return zones.slow_zones(slow, new_run_dir(spark, "slow_zones"))
+
+
+def stop_journey_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How fast one can get from any stop to any other, from observed travel times."""
+    times = activity.usual_times(activity.stop_hops(tables.position_log(spark, base_dir)), ["from_stop", "to_stop"])
+    links = times.select("from_stop", "to_stop", F.col("median_s").alias("seconds"))
+    return journeys.quickest_journeys(links, new_run_dir(spark, "journeys"))
+
+
+def route_active_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles active on each route per hour, day, week and month, from stored hourly summaries."""
+    folder = new_run_dir(spark, "active_vehicles")
+    presence.summarise_hours(tables.position_log(spark, base_dir)).write.parquet(folder)
+    return presence.active_vehicles(spark.read.parquet(folder))
+
+
+def route_service_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily report of every route, published to the report index."""
+    log = tables.position_log(spark, base_dir)
+    needed = ["seq", "event", "id", "trip", "route", "updated_at", "latitude", "longitude"]
+    folder = new_run_dir(spark, "service_report")
+    quality.check_fixes(log.select(*needed)).write.parquet(folder)
+    report = service.route_service_report(spark.read.parquet(folder), bunching.route_bunching(log))
+    return rebuild_index(report, job_dir(spark, "service_report_index", base_dir))
+
+
 def stop_peak_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many vehicles stand at each stop at once, at most, and when: what bays are planned by."""
     return activity.stop_peak_occupancy(tables.position_log(spark, base_dir))
