@@ -17,7 +17,7 @@ from transitpulse.operators import activity, bunching, decode, history, journeys
 from transitpulse.session import job_dir, new_run_dir
 from transitpulse.sources import tables
 from transitpulse.sources.index import rebuild_index
-from transitpulse.sources.snapshots import read_position_counts, write_position_counts
+from transitpulse.sources.snapshots import newest_position_counts, replace_position_counts
 
 # Instant at which the status report is taken: windows ending strictly
 # before it are closed.
@@ -45,11 +45,11 @@ def position_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Position counts written as a headerless CSV snapshot and read back."""
+    """Position counts written as the newest headerless CSV snapshot and read back."""
     counts = position_counts(spark, base_dir)
-    path = new_run_dir(spark, "count_snapshot")
-    write_position_counts(counts, path)
-    return read_position_counts(spark, path)
+    folder = job_dir(spark, "count_snapshot", base_dir)
+    replace_position_counts(counts, folder)
+    return newest_position_counts(spark, folder)
 
 
 def _observations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from transitpulse.schemas import POSITION_COUNTS_CSV
@@ -29,3 +32,15 @@ def read_position_counts(spark: SparkSession, path: str) -> DataFrame:
     """
     options = CSV_OPTIONS | {"nullValue": "\u0001", "multiLine": "true", "mode": "FAILFAST"}
     return spark.read.schema(POSITION_COUNTS_CSV).options(**options).csv(path)
+
+
+def replace_position_counts(counts: DataFrame, folder: str) -> None:
+    """Make ``counts`` the newest snapshot under ``folder``; earlier ones stay beside it, and their readers go on."""
+    write_position_counts(counts, f"{folder}/version={time.time_ns() // 1000}")
+
+
+def newest_position_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot that replaced all others under ``folder``."""
+    files = spark.read.text(folder).inputFiles()
+    newest = max(m[1] for f in files if (m := re.search(r"/version=(\d+)/", f)))
+    return read_position_counts(spark, f"{folder}/version={newest}")

@@ -70,12 +70,11 @@ def trip_distance_stream(
             hours = {r[0] for r in batch.select("part").distinct().collect()}
             if not hours:
                 return
-            points.add(batch)
+            points.add(batch, len(hours))
             touched = points.read(hours).join(batch.select(*_STRETCH).distinct(), _STRETCH, "left_semi")
             day = F.unix_date("service_date").cast("long").alias("part")
-            summaries.add(summarise(touched).select("*", F.lit(batch_id).cast("long").alias("version"), day))
-
             days = {r[0] for r in batch.select(day).distinct().collect()}
+            summaries.add(summarise(touched).select("*", F.lit(batch_id).cast("long").alias("version"), day), len(days))
             newest = F.max_by(F.struct("first", "last", "inner"), "version").alias("s")
             known = summaries.read(days).join(batch.select(*_LINE).distinct(), _LINE, "left_semi").groupBy(*_STRETCH).agg(newest)
             totals = add_up(known.select(*_STRETCH, "s.*")).withColumn("doc_id", F.to_json(F.struct(*_LINE))).persist()

@@ -60,7 +60,7 @@ def outage_stream(
             touched = {r[0] for r in batch.select("part").distinct().collect()}
             if not touched:
                 return
-            stored.add(batch)
+            stored.add(batch, len(touched))
             around = range(-BACK_WITHIN_HOURS, BACK_WITHIN_HOURS + 1)
             rows = stored.read(h + i for h in touched for i in around).join(batch.select("id").distinct(), "id", "left_semi")
             due = {h - i for h in touched for i in range(BACK_WITHIN_HOURS + 1)}
