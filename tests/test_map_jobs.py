@@ -149,3 +149,24 @@ def test_active_vehicles_are_nearly_exact(spark, folder):
     found = {(r.route, r.span, r.span_start): r.vehicles for r in rows}
     assert len(rows) == len(found) and found.keys() == expected.keys()
     assert all(abs(found[k] - n) <= max(1, 0.05 * n) for k, n in expected.items())
+
+
+def test_arrival_forecast_beats_the_median(spark, folder):
+    base = oracles.sql("stop_travel_times").rpartition("SELECT from_stop, to_stop, hour, count(*)")[0]
+    base = base.replace("SELECT stop AS from_stop,", "SELECT id, trip, passed, lead(passed) OVER w AS reached, stop AS from_stop,")
+    start = "epoch_us(TIMESTAMPTZ '2026-03-23 00:00:00+00')"
+    rows = duck(folder, f"{base} SELECT * FROM hops WHERE to_stop IS NOT NULL AND passed >= {start}")[1]
+    early = duck(folder, f"{base} SELECT from_stop, to_stop, s FROM hops WHERE to_stop IS NOT NULL AND reached < {start}")[1]
+    times = defaultdict(list)
+    for r in early:
+        times[r["from_stop"], r["to_stop"]].append(r["s"])
+        times[None].append(r["s"])
+    median = {k: sorted(v)[(len(v) - 1) // 2] for k, v in times.items()}
+    found = positions.stop_arrival_forecast(spark, folder).withColumn("passed_at", F.unix_micros("passed_at")).collect()
+    key = lambda *r: tuple(r)
+    assert sorted(key(r.id, r.trip, r.from_stop, r.to_stop, r.passed_at, r.actual_s) for r in found) == sorted(
+        key(r["id"], r["trip"], r["from_stop"], r["to_stop"], r["passed"], r["s"]) for r in rows
+    )
+    assert len({r.seq for r in found}) == len(found) > 100 and all(0 <= r.predicted_s < math.inf for r in found)
+    plain = sum(abs(median.get((r.from_stop, r.to_stop), median[None]) - r.actual_s) for r in found)
+    assert sum(abs(r.predicted_s - r.actual_s) for r in found) <= 0.75 * plain

@@ -144,7 +144,7 @@ def _stays(log: DataFrame, group_cols: list[str], place: Column, seconds: int) -
     """Runs of consecutive observations at one ``place``, cut at the borders of time segments.
 
     One row per run: the group, ``_segment`` and ``_run`` (its order in the
-    group), ``place``, ``first_at``, ``last_at`` and ``n_obs``. A busy vehicle
+    group), ``place``, ``first_at``, ``last_at``, ``last_seq`` and ``n_obs``. A busy vehicle
     is spread over many tasks, and later steps see its few runs only.
     """
     obs = log.where((F.col("event") != "remove") & F.col("updated_at").isNotNull())
@@ -154,7 +154,10 @@ def _stays(log: DataFrame, group_cols: list[str], place: Column, seconds: int) -
     parts = [*group_cols, "_segment"]
     obs = number_runs(obs.repartition(*parts).distinct(), parts, ["updated_at", "seq"], "place", "_run")
     return obs.groupBy(*parts, "_run", "place").agg(
-        F.min("updated_at").alias("first_at"), F.max("updated_at").alias("last_at"), F.count(F.lit(1)).alias("n_obs")
+        F.min("updated_at").alias("first_at"),
+        F.max("updated_at").alias("last_at"),
+        F.max(F.struct("updated_at", "seq"))["seq"].alias("last_seq"),
+        F.count(F.lit(1)).alias("n_obs"),
     )
 
 
@@ -184,7 +187,10 @@ RUN_GAP_SECONDS = 3600
 
 
 def stop_hops(log: DataFrame, seconds: int = 300) -> DataFrame:
-    """Every way of a vehicle from one stop to the next: from_stop, to_stop, the UTC ``hour`` of passing the first, whole ``seconds``.
+    """Every way of a vehicle from one stop to the next.
+
+    Returns id, trip, ``run`` (its number), ``seq`` and ``passed_at`` of the observation that passes the first stop,
+    from_stop, to_stop, the UTC ``hour`` of passing and the whole ``seconds`` taken.
 
     Consecutive observations of a vehicle's trip at one stop are one visit,
     passed at its last instant. Segments are shorter than the gap between two
@@ -195,10 +201,16 @@ def stop_hops(log: DataFrame, seconds: int = 300) -> DataFrame:
     stays = _stays(log.where(F.col("stop").isNotNull()), ride, F.col("stop"), seconds)
     gap = F.unix_micros(F.lead("first_at").over(order)) - F.unix_micros("last_at")
     stays = stays.withColumn("_on", gap <= RUN_GAP_SECONDS * 1_000_000).withColumn("_next", F.lead("place").over(order))
+    ended = F.sum((~F.coalesce("_on", F.lit(True))).cast("long")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    stays = stays.withColumn("run", F.coalesce(ended, F.lit(0)))
     visits = stays.where(~F.coalesce(F.col("_on") & (F.col("_next") == F.col("place")), F.lit(False)))
     passed = F.unix_micros("last_at")
     hops = visits.withColumn("_took", F.unix_micros(F.lead("last_at").over(order)) - passed).where("_on")
     return hops.select(
+        *ride,
+        "run",
+        F.col("last_seq").alias("seq"),
+        F.col("last_at").alias("passed_at"),
         F.col("place").alias("from_stop"),
         F.col("_next").alias("to_stop"),
         F.floor(F.pmod(passed, F.lit(86_400_000_000)) / 3_600_000_000).cast("int").alias("hour"),

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse import schemas
-from transitpulse.operators import activity, bunching, decode, history, journeys, presence, quality, service, simplify, tiles, trips, zones
+from transitpulse.operators import activity, bunching, decode, forecast, history, journeys, presence, quality, service, simplify, tiles, trips, zones
 from transitpulse.session import job_dir, new_run_dir
 from transitpulse.sources import tables
 from transitpulse.sources.index import rebuild_index
@@ -23,6 +24,9 @@ from transitpulse.sources.snapshots import newest_position_counts, replace_posit
 # before it are closed.
 REPORT_AS_OF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
+# Arrivals are forecast from this instant on, and learnt from what lies before.
+FORECAST_FROM = dt.datetime(2026, 3, 23, tzinfo=dt.timezone.utc)
+
 
 def position_log_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compact the at-least-once history and write it as a new table version."""
@@ -134,6 +138,29 @@ def stop_journey_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return journeys.quickest_journeys(links, new_run_dir(spark, "journeys"))
 
 
+def stop_arrival_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each vehicle will reach its next stop, as of passing the last one, by a model of past runs.
+
+    The fitted model is stored, and beside it a report of its error and that of the median as a plain forecast.
+    """
+    folder = new_run_dir(spark, "arrival_forecast")
+    activity.stop_hops(tables.position_log(spark, base_dir)).write.parquet(f"{folder}/hops")
+    hops = spark.read.parquet(f"{folder}/hops")
+    reached = F.unix_micros("passed_at") + (F.col("seconds") + 1) * 1_000_000  # or a little earlier
+    past = reached <= int(FORECAST_FROM.timestamp()) * 1_000_000
+    forecast.usual_hops(hops.where(past)).write.parquet(f"{folder}/usual")
+    forecast.with_pace(hops, spark.read.parquet(f"{folder}/usual")).write.parquet(f"{folder}/paced")
+    paced = spark.read.parquet(f"{folder}/paced")
+    model = None
+    if not paced.where(past).isEmpty():
+        forecast.fit(paced.where(past)).save(f"{folder}/model")
+        model = PipelineModel.load(f"{folder}/model")
+    found = forecast.forecast(paced.where(F.col("passed_at") >= F.lit(FORECAST_FROM)), model)
+    error = lambda column: F.sum(F.abs(F.col(column) - F.col("seconds")))
+    found.agg(error("predicted_s").alias("forecast_error"), error("usual").alias("plain_error")).write.parquet(f"{folder}/report")
+    return found.select("seq", "id", "trip", "from_stop", "to_stop", "passed_at", F.col("seconds").alias("actual_s"), "predicted_s")
+
+
 def route_active_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vehicles active on each route per hour, day, week and month, from stored hourly summaries."""
     folder = new_run_dir(spark, "active_vehicles")

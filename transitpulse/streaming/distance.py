@@ -27,6 +27,8 @@ _POINTS = f"trip string, service_date date, segment long, {_PLACE}"
 _FIELDS = _PLACE.replace(" ", ":").replace(",:", ",")
 _SUMMARIES = f"trip string, service_date date, segment long, first struct<{_FIELDS}>, last struct<{_FIELDS}>, inner long, version long"
 
+_DOCUMENTS = "trip string, service_date date, total_distance_km double, doc_id string"
+
 
 def trip_points(records: DataFrame) -> DataFrame:
     """Located points of trips with their service day, five-minute segment and hour (``part``)."""
@@ -63,6 +65,7 @@ def trip_distance_stream(
     spark = records.sparkSession
     points = StoredRows(spark, f"{folder}/points", _POINTS)
     summaries = StoredRows(spark, f"{folder}/summaries", _SUMMARIES)
+    write_index(spark.createDataFrame([], _DOCUMENTS), index, "doc_id", fmt=fmt, **options)
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.distinct().persist()
@@ -95,5 +98,4 @@ def trip_distance_stream(
 
 
 def read_distances(spark: SparkSession, index: str, fmt: str = ES_FORMAT, **options: str) -> DataFrame:
-    schema = "trip string, service_date date, total_distance_km double, doc_id string"
-    return read_index(spark, index, "doc_id", schema, fmt=fmt, **options).drop("doc_id")
+    return read_index(spark, index, "doc_id", _DOCUMENTS, fmt=fmt, **options).drop("doc_id")

@@ -19,6 +19,7 @@ from transitpulse.streaming.stored import HOUR, StoredRows, hour_of
 BACK_WITHIN_HOURS = 2
 
 _ROWS = "id string, at timestamp, removed boolean"
+_DOCUMENTS = "id string, removed_at timestamp, back_at timestamp, outage_ms long, doc_id string"
 
 
 def sightings(records: DataFrame) -> DataFrame:
@@ -52,7 +53,9 @@ def outage_stream(
     records: DataFrame, folder: str, index: str, checkpoint: str, fmt: str = ES_FORMAT, trigger: dict | None = None, **options: str
 ) -> StreamingQuery:
     """Keep an index of outages, one document per vehicle and removal, up to date while messages arrive."""
-    stored = StoredRows(records.sparkSession, f"{folder}/sightings", _ROWS)
+    spark = records.sparkSession
+    stored = StoredRows(spark, f"{folder}/sightings", _ROWS)
+    write_index(spark.createDataFrame([], _DOCUMENTS), index, "doc_id", fmt=fmt, **options)
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.distinct().persist()
@@ -79,5 +82,4 @@ def outage_stream(
 
 
 def read_outages(spark: SparkSession, index: str, fmt: str = ES_FORMAT, **options: str) -> DataFrame:
-    schema = "id string, removed_at timestamp, back_at timestamp, outage_ms long, doc_id string"
-    return read_index(spark, index, "doc_id", schema, fmt=fmt, **options).drop("doc_id")
+    return read_index(spark, index, "doc_id", _DOCUMENTS, fmt=fmt, **options).drop("doc_id")
