@@ -96,8 +96,9 @@ def slow_zones(fixes: DataFrame, folder: str, near_km: float = NEAR_KM, dense: i
     own = ["node", "latitude", "longitude"]
     left = apart.join(full.select(*own), F.col("left") == F.col("node")).select("right", *own)
     more = _near(left, full.select(F.col("node").alias("right"), *own), near_km, "right").select("a.node", "b.node")
-    more = more.toDF("a", "b").distinct()
-    zones = connected_components(links.union(more), f"{folder}/zones")
+    more = stored(more.toDF("a", "b").distinct(), "more")
+    if not more.isEmpty():
+        zones = connected_components(links.union(more), f"{folder}/zones")
 
     inside = thick.join(zones, "node", "left").select("site", F.coalesce("component", "node").alias("zone"))
     inside = stored(inside, "inside")
