@@ -27,6 +27,7 @@ def _consumer(spark: SparkSession, args: argparse.Namespace) -> None:
     records = stream_messages(spark, args.topic, args.format, **options)
     root = args.root.rstrip("/")
     folders = {
+        "history": f"{root}/history",
         "index": args.index or f"{root}/index/positions",
         "snapshot": f"{root}/snapshots/position_counts",
         "counts": f"{root}/live/position_counts",
@@ -34,8 +35,7 @@ def _consumer(spark: SparkSession, args: argparse.Namespace) -> None:
         "status_index": args.status_index or f"{root}/index/status",
         "checkpoints": f"{root}/checkpoints",
     }
-    queries = consumer.start_consumer(records, folders, index_format=args.index_format)
-    queries.append(consumer.history_stream(records, f"{root}/history", f"{root}/checkpoints/history"))
+    consumer.start_consumer(records, folders, index_format=args.index_format)
     spark.streams.awaitAnyTermination()
 
 

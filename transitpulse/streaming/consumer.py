@@ -7,6 +7,10 @@
 * :func:`status_publication_stream` keeps sliding status counts and
   publishes the newest closed window to an index at every trigger.
 
+:func:`start_consumer` runs them together: messages are decoded once, into the
+history, and the other jobs follow its files. Started alone, a job decodes the
+messages itself.
+
 All of them checkpoint, so a restart resumes where the last committed
 micro-batch ended. Record copies (same topic, partition and offset) are
 removed with streaming deduplication state, except in the index, where a copy
@@ -19,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +32,7 @@ from transitpulse.functions.geo import utc_date
 from transitpulse.operators import activity, decode
 from transitpulse.sources.index import write_index
 from transitpulse.sources.snapshots import write_position_counts
-from transitpulse.streaming.runner import LiveTable, trigger_options
+from transitpulse.streaming.runner import LiveTable, run_to_end, stream_files, trigger_options
 
 RECORD_KEY = schemas.RECORD_KEY
 POSITION_KEY = [*RECORD_KEY, "pos"]
@@ -39,8 +43,11 @@ def decoded(records: DataFrame, once: bool = True) -> DataFrame:
 
     With ``once``, copies of a record are dropped before it is expanded. A
     source with fewer partitions than cores is split at the source (Kafka's
-    ``minPartitions``).
+    ``minPartitions``). Rows of :func:`decoded_history` are positions already
+    and stay as they are.
     """
+    if "value" not in records.columns:
+        return records
     return decode.decode_positions(records, RECORD_KEY, once_by=RECORD_KEY if once else ())
 
 
@@ -102,6 +109,11 @@ def history_stream(
     )
 
 
+def decoded_history(spark: SparkSession, path: str) -> DataFrame:
+    """Stream of the positions that :func:`history_stream` writes to ``path``, once it has started."""
+    return stream_files(spark, schemas.POSITION_HISTORY, path).drop("day")
+
+
 def _observations(records: DataFrame) -> DataFrame:
     return decoded(records).where(F.col("event") != "remove")
 
@@ -180,16 +192,23 @@ def status_publication_stream(
 
 
 def start_consumer(records: DataFrame, folders: dict[str, str], index_format: str = "org.elasticsearch.spark.sql", trigger: dict | None = None) -> list[StreamingQuery]:
-    """Fan out one message stream to the index, count and status jobs.
+    """Decode one message stream into the history, and feed the index, count and status jobs from there.
 
-    ``folders`` names ``index``, ``snapshot``, ``counts``, ``status``,
-    ``status_index`` and ``checkpoints``; each query has its own checkpoint.
+    ``folders`` names ``history``, ``index``, ``snapshot``, ``counts``, ``status``,
+    ``status_index`` and ``checkpoints``; each query has its own checkpoint, so
+    each can stop and resume alone. Live results follow the history by one
+    trigger at most. An ``availableNow`` trigger decodes all messages first.
     """
     ck = folders["checkpoints"]
+    history = history_stream(records, folders["history"], f"{ck}/history", trigger=trigger)
+    if trigger and trigger.get("availableNow"):
+        run_to_end(history)
+    positions = decoded_history(records.sparkSession, folders["history"])
     return [
-        position_index_stream(records, folders["index"], f"{ck}/index", fmt=index_format, trigger=trigger),
-        count_snapshot_stream(records, folders["snapshot"], folders["counts"], f"{ck}/counts", trigger=trigger),
+        history,
+        position_index_stream(positions, folders["index"], f"{ck}/history-index", fmt=index_format, trigger=trigger),
+        count_snapshot_stream(positions, folders["snapshot"], folders["counts"], f"{ck}/history-counts", trigger=trigger),
         status_publication_stream(
-            records, folders["status_index"], folders["status"], f"{ck}/status", fmt=index_format, trigger=trigger
+            positions, folders["status_index"], folders["status"], f"{ck}/history-status", fmt=index_format, trigger=trigger
         ),
     ]
