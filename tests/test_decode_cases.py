@@ -111,3 +111,12 @@ def test_mistyped_field_inside_a_snapshot(spark):
     out = {r.id: r for r in decode.decode_positions(_records(spark, values)).collect()}
     assert set(out) == {"A", "B"}
     assert out["A"].bearing is None and out["A"].latitude == 1.0 and out["A"].pos == 0 and out["B"].pos == 1
+
+
+def test_records_without_positions_can_stay(spark):
+    records = _records(spark, MESSAGES)
+    every = decode.decode_positions(records, ["offset"], every_record=True)
+    assert {r.offset for r in every.collect()} == set(range(len(MESSAGES)))
+    found = every.where("pos is not null").exceptAll(decode.decode_positions(records, ["offset"]))
+    assert found.isEmpty()
+    assert {r.offset for r in every.where("pos is null").collect()} == {3, 4, 5, 6, 7, 8, 9, 10, 12, 13}

@@ -172,13 +172,15 @@ def decode_positions(
     keep: Sequence[str] = (),
     events: Sequence[str] = ACCEPTED_EVENTS,
     once_by: Sequence[str] = (),
+    every_record: bool = False,
 ) -> DataFrame:
     """Message records (``value``, ``timestamp`` and ``keep`` columns) to positions.
 
     Output: ``keep`` columns, ``pos`` and the 16 position columns. Works on
     streaming frames and does not reorder. With ``once_by`` (some of the
     ``keep`` columns) copies of a record are dropped after parsing and before
-    expansion, so a stream remembers one key per record.
+    expansion, so a stream remembers one key per record. With ``every_record``
+    a record without positions gives one row, whose ``pos`` is null.
 
     The common shapes are parsed once, straight into the typed schema: an
     object ``data`` (updates and removals) and an array of objects (resets).
@@ -202,12 +204,13 @@ def decode_positions(
         )
         .otherwise(F.coalesce(_indexed(as_array), other))
     )
+    expand = F.inline_outer if every_record else F.inline
     if once_by:
         rows = rows.select(*keep, "timestamp", F.col("_o.event").alias("event"), elements.alias("_elements"))
         rows = rows.dropDuplicates(list(once_by))
-        res = rows.select(*keep, "timestamp", "event", F.inline("_elements"))
+        res = rows.select(*keep, "timestamp", "event", expand("_elements"))
     else:
-        res = rows.select(*keep, "timestamp", F.col("_o.event").alias("event"), F.inline(elements))
+        res = rows.select(*keep, "timestamp", F.col("_o.event").alias("event"), expand(elements))
     return flatten_positions(res, [*keep, "pos"])
 
 
