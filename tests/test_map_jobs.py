@@ -170,3 +170,9 @@ def test_arrival_forecast_beats_the_median(spark, folder):
     assert len({r.seq for r in found}) == len(found) > 100 and all(0 <= r.predicted_s < math.inf for r in found)
     plain = sum(abs(median.get((r.from_stop, r.to_stop), median[None]) - r.actual_s) for r in found)
     assert sum(abs(r.predicted_s - r.actual_s) for r in found) <= 0.75 * plain
+
+
+def test_copies_for_neighbouring_cubes_are_not_broadcast(spark):
+    rows = spark.range(20).selectExpr("id AS site", "id AS x", "id AS y", "id AS z", "42D AS latitude", "-71D AS longitude")
+    near = zones._near(zones._around(rows, 1), rows, 0.1, "x", "y", "z")
+    assert "Broadcast" not in near._jdf.queryExecution().toString() and near.count() == 20 + 2 * 19

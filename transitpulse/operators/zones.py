@@ -35,10 +35,13 @@ def _cubes(side_km: float, prefix: str = "") -> dict[str, Column]:
 
 
 def _around(rows: DataFrame, reach: int, prefix: str = "") -> DataFrame:
-    """Every row once for each cube up to ``reach`` cubes away."""
+    """Every row once for each cube up to ``reach`` cubes away.
+
+    Spark takes the copies for as few as the rows, so the hint keeps it from sending all of them to every task.
+    """
     for axis in _AXES:
         rows = rows.withColumn(prefix + axis, F.explode(F.array(*[F.col(prefix + axis) + i for i in range(-reach, reach + 1)])))
-    return rows
+    return rows.hint("merge")
 
 
 def _near(a: DataFrame, b: DataFrame, km: float, *keys: str) -> DataFrame:
@@ -57,7 +60,8 @@ def slow_zones(fixes: DataFrame, folder: str, near_km: float = NEAR_KM, dense: i
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        # Files are many times smaller than their rows, which are too many to send to every task.
+        return spark.read.parquet(f"{folder}/{name}").hint("merge")
 
     place = ["service_date", "latitude", "longitude"]
     spots = stored(fixes.groupBy(*place, "id").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("seq")), "spots")
