@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from transitpulse.operators import journeys, simplify, zones
+from transitpulse.operators import bunching, journeys, simplify, zones
 from transitpulse.plans import oracles, positions
 from transitpulse.session import new_run_dir
 from tests.compare import duck
@@ -176,3 +176,10 @@ def test_copies_for_neighbouring_cubes_are_not_broadcast(spark):
     rows = spark.range(20).selectExpr("id AS site", "id AS x", "id AS y", "id AS z", "42D AS latitude", "-71D AS longitude")
     near = zones._near(zones._around(rows, 1), rows, 0.1, "x", "y", "z")
     assert "Broadcast" not in near._jdf.queryExecution().toString() and near.count() == 20 + 2 * 19
+
+
+def test_few_fixes_are_copied_to_neighbouring_cubes(spark):
+    fixes = spark.range(1000).selectExpr("id * 0.1D AS km")
+    places = {axis: F.col("km") for axis in "xyz"}
+    near = bunching._cubes_in_reach(fixes, places, bunching._CUBE * 0.5, 0.5)
+    assert 1000 < near.count() < 5000

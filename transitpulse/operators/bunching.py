@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitpulse.functions.geo import EARTH_RADIUS_KM, haversine_km, hundredths
 
 NEAR_KM = 0.5
 _MINUTE = 60_000_000
+_CUBE = 4  # width of a cube, as a multiple of the distance that counts as near
 
 
 def _last_fixes(log: DataFrame) -> DataFrame:
@@ -20,20 +21,30 @@ def _last_fixes(log: DataFrame) -> DataFrame:
     return fixes.groupBy("route", minute, "id").agg(last).select("route", "minute", "id", "_fix.latitude", "_fix.longitude")
 
 
+def _cubes_in_reach(fixes: DataFrame, places: dict[str, Column], side: float, reach: float) -> DataFrame:
+    """Every fix once for each cube that lies within ``reach`` of it along all axes."""
+    for axis, place in places.items():
+        first, last = (F.floor((place + d) / side) for d in (-reach, reach))
+        fixes = fixes.withColumn(axis, F.explode(F.sequence(first, last)))
+    return fixes
+
+
 def route_bunching(log: DataFrame, near_km: float = NEAR_KM) -> DataFrame:
     """Episodes in which two vehicles of a route stay within ``near_km``, minute by minute.
 
-    Space is cut into cubes a little wider than ``near_km``, so two close
-    vehicles are in the same cube or in neighbouring ones. Only those meet in
-    the join, however many vehicles a route has.
+    Space is cut into cubes some times as wide as ``near_km``. A vehicle meets
+    those in its own cube and, where a border is near, those beyond it. So only
+    close ones meet in the join, however many vehicles a route has, and most
+    are copied into few cubes or none.
     """
-    side = F.lit(near_km + 0.01)  # distances are rounded to 0.01 km
+    reach = near_km + 0.01  # distances are rounded to 0.01 km
+    side = _CUBE * reach
     phi, lam = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
-    fixes = _last_fixes(log).withColumns({k: F.floor(v * EARTH_RADIUS_KM / side) for k, v in axes.items()})
-    around = fixes
-    for axis in axes:
-        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + i for i in (-1, 0, 1)])))
+    axes = {axis: place * EARTH_RADIUS_KM for axis, place in axes.items()}
+    last = _last_fixes(log)
+    fixes = last.withColumns({axis: F.floor(place / side) for axis, place in axes.items()})
+    around = _cubes_in_reach(last, axes, side, reach)
 
     a, b = fixes.alias("a"), around.alias("b")
     same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("route", "minute", *axes)]
