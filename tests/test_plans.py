@@ -6,7 +6,9 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from transitpulse.operators import quality, tiles
 from transitpulse.plans import captures, messages, positions, snapshots
+from transitpulse.sources import tables
 
 JOBS = [
     (captures, ["feed_frames", "feed_volume", "capture_to_positions"]),
@@ -53,3 +55,14 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf_dir):
     assert "PushedFilters: [IsNotNull(event), Not(EqualTo(event,remove))" in scan
     read = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
     assert "label" not in read and "bearing" not in read
+
+
+POINT_JOBS = {
+    "map_tiles": lambda log: tiles.map_tiles(quality.clean_fixes(log, "seq", "id", "latitude", "longitude")),
+}
+
+
+@pytest.mark.parametrize("name", POINT_JOBS)
+def test_no_task_holds_all_its_points_in_a_hash_table(spark, sf_dir, name):
+    plan = _plan(POINT_JOBS[name](tables.position_log(spark, sf_dir)))
+    assert "Window [" in plan and not re.search(r"HashAggregate\(keys=\[[^\]]*_segment", plan)

@@ -54,3 +54,10 @@ def test_segmented_operations_match_plain_ones(spark, rows, block):
 
     summed = running_total(df.withColumn("v", F.coalesce("v", F.lit(0))), ["g"], "seg", ["o"], "v", "out")
     assert {(r.g, r.o, r.out) for r in summed.collect()} == totals_want
+
+
+def test_copies_of_a_row_count_once(spark):
+    rows = [("a", i // 3, i, i * i) for i in range(8)]
+    df = spark.createDataFrame(rows * 3, "g string, seg int, o int, v int")
+    pairs = consecutive_pairs(df, ["g"], "seg", ["o"], ["v"], copies=True)
+    assert sorted((r.prev_o, r.o, r.prev_v) for r in pairs.collect()) == [(i - 1, i, (i - 1) ** 2) for i in range(1, 8)]

@@ -27,8 +27,8 @@ def _jumps(log: DataFrame, seconds: int) -> DataFrame:
     """``seq`` of fixes that their vehicle could neither have reached nor left in time."""
     fixes = log.where((F.col("event") != "remove") & F.col("id").isNotNull() & F.col("updated_at").isNotNull())
     fixes = fixes.where(_fix_fault().isNull()).select("id", "seq", "updated_at", "latitude", "longitude")
-    fixes = fixes.withColumn(SEGMENT, time_segment("updated_at", seconds)).repartition("id", SEGMENT).distinct()
-    pairs = consecutive_pairs(fixes, ["id"], SEGMENT, ["updated_at", "seq"], ["latitude", "longitude"])
+    fixes = fixes.withColumn(SEGMENT, time_segment("updated_at", seconds)).repartition("id", SEGMENT)
+    pairs = consecutive_pairs(fixes, ["id"], SEGMENT, ["updated_at", "seq"], ["latitude", "longitude"], copies=True)
     km = haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")
     taken = (F.unix_micros("updated_at") - F.unix_micros("prev_updated_at")) / F.lit(1_000_000.0)
     fast = pairs.where(km * 3600 / F.greatest(taken, F.lit(1.0)) > TOP_SPEED_KMH)
