@@ -60,6 +60,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf_dir):
 POINT_JOBS = {
     "position_quality": quality.check_fixes,
     "map_tiles": lambda log: tiles.map_tiles(quality.clean_fixes(log, "seq", "id", "latitude", "longitude")),
+    "trip_lines_simplified": lambda log: quality.clean_fixes(log, "trip", "id", "seq", "updated_at", "latitude", "longitude"),
 }
 
 
