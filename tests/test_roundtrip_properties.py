@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from transitpulse import schemas
 from transitpulse.operators import decode, history
+from transitpulse.sources import tables
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
@@ -49,3 +50,8 @@ def test_encode_then_decode_is_identity(spark, rows):
         got = (r.event, r.id, r.type, r.bearing, r.current_status, r.current_stop_sequence, r.label,
                r.latitude, r.longitude, r.coordinates, r.speed, norm(r.updated_at), r.route, r.stop, r.trip)
         assert got == tuple(src[2:13]) + (norm(src[13]),) + tuple(src[14:])
+
+
+def test_encoding_does_not_parse_what_it_has_written(spark, sf_dir):
+    messages = history.encode_positions(tables.position_log(spark, sf_dir))
+    assert "parse_json" not in messages._jdf.queryExecution().toString()

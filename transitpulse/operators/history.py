@@ -73,5 +73,7 @@ def encode_positions(rows: DataFrame) -> DataFrame:
         .when(F.col("event") == "remove", F.to_json(F.struct("id", "type"), opts))
         .otherwise(resource)
     )
-    value = F.to_json(F.struct(F.col("event"), F.parse_json(data).alias("data")), opts)
+    # The data is JSON already, so it is put into the envelope as it is.
+    event = F.rtrim(F.to_json(F.struct("event"), opts), F.lit("}"))
+    value = F.concat(event, F.lit(',"data":'), data, F.lit("}"))
     return rows.select("seq", "timestamp", value.cast("binary").alias("value"))
