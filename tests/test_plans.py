@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from transitpulse.operators import quality, tiles
+from transitpulse.operators import quality, tiles, trips
 from transitpulse.plans import captures, messages, positions, snapshots
 from transitpulse.sources import tables
 
@@ -61,6 +61,7 @@ POINT_JOBS = {
     "position_quality": quality.check_fixes,
     "map_tiles": lambda log: tiles.map_tiles(quality.clean_fixes(log, "seq", "id", "latitude", "longitude")),
     "trip_lines_simplified": lambda log: quality.clean_fixes(log, "trip", "id", "seq", "updated_at", "latitude", "longitude"),
+    "trip_distance_by_day": trips.trip_distance_by_day,
 }
 
 
