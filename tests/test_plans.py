@@ -62,6 +62,7 @@ POINT_JOBS = {
     "map_tiles": lambda log: tiles.map_tiles(quality.clean_fixes(log, "seq", "id", "latitude", "longitude")),
     "trip_lines_simplified": lambda log: quality.clean_fixes(log, "trip", "id", "seq", "updated_at", "latitude", "longitude"),
     "trip_distance_by_day": trips.trip_distance_by_day,
+    "trip_legs": trips.trip_legs,
 }
 
 
