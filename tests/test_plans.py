@@ -63,6 +63,7 @@ POINT_JOBS = {
     "trip_lines_simplified": lambda log: quality.clean_fixes(log, "trip", "id", "seq", "updated_at", "latitude", "longitude"),
     "trip_distance_by_day": trips.trip_distance_by_day,
     "trip_legs": trips.trip_legs,
+    "trip_speed_profile": trips.trip_speed_profile,
 }
 
 
