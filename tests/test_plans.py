@@ -64,6 +64,7 @@ POINT_JOBS = {
     "trip_distance_by_day": trips.trip_distance_by_day,
     "trip_legs": trips.trip_legs,
     "trip_speed_profile": trips.trip_speed_profile,
+    "trip_distance": trips.trip_distance,
 }
 
 
