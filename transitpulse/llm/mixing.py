@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.llm.ids import document_key
-from transitpulse.llm.topics import fit_topics, with_topics
+from transitpulse.llm.topics import count_words, fit_counts, name_topics
 from transitpulse.session import new_run_dir, table_path
 
 MARGINS = ("source", "lang", "topic")
@@ -62,11 +62,12 @@ def _drawn(docs: DataFrame, carried: list[Column], targets: Mapping[str, DataFra
     spark = docs.sparkSession
     texts = docs.select(document_key().alias("_key"), "doc_id", "source", "lang", F.coalesce("text", F.lit("")).alias("text"), *carried)
     tokens = F.greatest(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(1)).cast("long")
-    measured = with_topics(texts, fit_topics(texts)).withColumn("tokens", tokens)
     folder = new_run_dir(spark, "mixing")
-    measured.drop("text").write.parquet(folder)
-    rows = spark.read.parquet(folder)
-    cells = rake(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), targets)
+    count_words(texts.withColumn("_tokens", tokens)).drop("text").write.parquet(f"{folder}/measured")
+    measured = spark.read.parquet(f"{folder}/measured")
+    rows = name_topics(measured, fit_counts(measured)).withColumn("tokens", F.col("_tokens")).drop("_tokens")
+    rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).write.parquet(f"{folder}/cells")
+    cells = rake(spark.read.parquet(f"{folder}/cells"), targets)
     wanted = F.sum("tokens") if budget is None else F.lit(float(budget))
     factor = cells.agg(F.try_divide(wanted, F.sum(F.col("tokens") * F.col("weight"))).alias("factor"))
     rate = F.coalesce(F.col("weight") * F.col("factor"), F.lit(0.0))

@@ -1,11 +1,12 @@
 """Topics of documents, as clusters of the words that they use.
 
-A bounded sample of whole texts sets the weight of every word (rare words count
-more) and the centres of the clusters. Every document then gets the topic whose
-centre is nearest to its own whole text, row by row and without a shuffle.
+The texts of all documents set the weight of every word (rare words count more) and
+the centres of the clusters. Every document then gets the topic whose centre is
+nearest to its own whole text, row by row and without a shuffle. Texts are cut into
+words once; what is fitted and compared is their word counts.
 
 Defined results: letters of either case are alike; texts without letters have a
-null topic, and so has every text if the sample holds none with letters.
+null topic.
 """
 
 from __future__ import annotations
@@ -19,37 +20,48 @@ from pyspark.sql import functions as F
 from transitpulse.session import new_run_dir
 
 TOPICS = 16
-SAMPLE = 4_000  # documents that the clusters are fitted on, about
 FEATURES = 1 << 12  # buckets of words
-_LETTER = r"\p{L}"
+_COUNTED = ["word_counts", "has_words"]
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(f"{_LETTER}+"), F.lit(0)))
+def count_words(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``word_counts``, a vector over the buckets of words in ``text``, and ``has_words``."""
+    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), F.lit(0))
+    held = rows.select(F.struct("*").alias("row"), words.alias("words"))
+    counted = HashingTF(inputCol="words", outputCol="word_counts", numFeatures=FEATURES).transform(held)
+    return counted.select("row.*", "word_counts", (F.size("words") > 0).alias("has_words"))
 
 
-def fit_topics(texts: DataFrame, topics: int = TOPICS, sample: int = SAMPLE, seed: int = 0) -> PipelineModel | None:
-    """Clusters of a random sample of about ``sample`` of the ``text`` values; None if it has no words."""
-    chosen = texts.select("text").sample(min(1.0, sample / max(1, texts.count())), seed)
-    folder = new_run_dir(texts.sparkSession, "topic-sample")
-    _with_words(chosen).select("words").where(F.size("words") > 0).write.parquet(folder)
-    words = texts.sparkSession.read.parquet(folder)
-    if words.isEmpty():
+def fit_counts(counted: DataFrame, topics: int = TOPICS, seed: int = 0) -> PipelineModel | None:
+    """Clusters of all rows of ``count_words``, which should be stored, as they are read several times; None if none has words."""
+    counts = counted.where("has_words").select("word_counts")
+    if counts.isEmpty():
         return None
     steps = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES),
-        IDF(inputCol="counts", outputCol="weighted"),
+        IDF(inputCol="word_counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         # Random first centres divide large languages too. The block solver fails on fewer different texts than topics.
         KMeans(k=topics, featuresCol="features", predictionCol="cluster", seed=seed, initMode="random", maxIter=10, solver="row"),
     ]
-    return Pipeline(stages=steps).fit(words)
+    return Pipeline(stages=steps).fit(counts)
+
+
+def name_topics(counted: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Rows of ``count_words`` with ``topic``, the number of their cluster as text, in place of the counts."""
+    if model is None:
+        return counted.drop(*_COUNTED).withColumn("topic", F.lit(None).cast("string"))
+    held = counted.select(*_COUNTED, F.struct(*[c for c in counted.columns if c not in _COUNTED]).alias("row"))
+    topic = F.when(F.col("has_words"), F.col("cluster").cast("string"))
+    return model.transform(held).select("row.*", topic.alias("topic"))
+
+
+def fit_topics(texts: DataFrame, topics: int = TOPICS, seed: int = 0) -> PipelineModel | None:
+    """Clusters of all ``text`` values; None if they have no words."""
+    folder = new_run_dir(texts.sparkSession, "topic-words")
+    count_words(texts.select("text")).select(*_COUNTED).write.parquet(folder)
+    return fit_counts(texts.sparkSession.read.parquet(folder), topics, seed)
 
 
 def with_topics(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     """``rows`` with ``topic``, the number of the cluster of their ``text``, as text."""
-    if model is None:
-        return rows.withColumn("topic", F.lit(None).cast("string"))
-    topic = F.when(F.regexp_like("text", F.lit(_LETTER)), F.col("cluster").cast("string"))
-    held = rows.select("text", F.struct("*").alias("row"))
-    return model.transform(_with_words(held)).select("row.*", topic.alias("topic"))
+    return name_topics(count_words(rows), model)
