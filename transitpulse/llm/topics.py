@@ -37,13 +37,14 @@ def fit_counts(counted: DataFrame, topics: int = TOPICS, seed: int = 0) -> Pipel
     counts = counted.where("has_words").select("word_counts")
     if counts.isEmpty():
         return None
-    steps = [
-        IDF(inputCol="word_counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        # Random first centres divide large languages too. The block solver fails on fewer different texts than topics.
-        KMeans(k=topics, featuresCol="features", predictionCol="cluster", seed=seed, initMode="random", maxIter=10, solver="row"),
-    ]
-    return Pipeline(stages=steps).fit(counts)
+    weights = Pipeline(stages=[IDF(inputCol="word_counts", outputCol="weighted"), Normalizer(inputCol="weighted", outputCol="features")])
+    weights = weights.fit(counts)
+    features = weights.transform(counts)
+    # Random first centres divide large languages too, distant ones find every clear kind; the tighter clusters are kept.
+    # The block solver fails on fewer different texts than topics.
+    means = KMeans(k=topics, featuresCol="features", predictionCol="cluster", seed=seed, maxIter=10, solver="row")
+    fitted = [means.copy().setInitMode(start).fit(features) for start in ("random", "k-means||")]
+    return PipelineModel([*weights.stages, min(fitted, key=lambda model: model.summary.trainingCost)])
 
 
 def name_topics(counted: DataFrame, model: PipelineModel | None) -> DataFrame:
