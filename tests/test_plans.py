@@ -72,3 +72,10 @@ POINT_JOBS = {
 def test_no_task_holds_all_its_points_in_a_hash_table(spark, sf_dir, name):
     plan = _plan(POINT_JOBS[name](tables.position_log(spark, sf_dir)))
     assert "Window [" in plan and not re.search(r"HashAggregate\(keys=\[[^\]]*_segment", plan)
+
+
+@pytest.mark.parametrize("name", ["position_quality"])
+def test_longer_histories_take_more_tasks(spark, sf_dir, name, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 500, raising=False)
+    log = tables.position_log(spark, sf_dir)
+    assert POINT_JOBS[name](log).rdd.getNumPartitions() > log.count() // 500 > 20
