@@ -74,7 +74,7 @@ def test_no_task_holds_all_its_points_in_a_hash_table(spark, sf_dir, name):
     assert "Window [" in plan and not re.search(r"HashAggregate\(keys=\[[^\]]*_segment", plan)
 
 
-@pytest.mark.parametrize("name", ["position_quality"])
+@pytest.mark.parametrize("name", ["position_quality", "trip_lines_simplified"])
 def test_longer_histories_take_more_tasks(spark, sf_dir, name, monkeypatch):
     monkeypatch.setattr(quality, "TASK_ROWS", 500, raising=False)
     log = tables.position_log(spark, sf_dir)
