@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.llm.batches import in_slices
-from transitpulse.llm.boosting import Trees, fit
+from transitpulse.llm.boosting import Trees, fit, fit_spread
 from transitpulse.llm.words import shingle_hashes, word_hashes
-from transitpulse.session import table_path
+from transitpulse.session import new_run_dir, table_path
 
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5  # share of words in repeated windows
 WINDOW = 3
-TRAINING_ROWS = 20_000  # labelled documents used to fit the trees, at most
+COLLECTED_ROWS = 20_000  # labels that are fitted at once; more are fitted where they are stored
 REJECT_BELOW = 0.3  # documents less likely than this to be good are rejected
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -104,15 +104,31 @@ def with_counts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     return rows.mapInArrow(run, f"id {kind}, {_STATS}").withColumnRenamed("id", id_col)
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Trees:
-    """Trees for the probability that a document's ``quality`` label is 1.
+def _with_features(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the columns of ``FEATURES`` of every text."""
 
-    At most ``rows`` labels are used, drawn by a hash of the id over the whole
-    label table, so the broadcast and what the driver receives have that bound.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            columns = features(_count_rows(batch["text"])).T
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns)], ["doc_id", *FEATURES])
+
+    kind, columns = docs.schema["doc_id"].dataType.simpleString(), ", ".join(f"{c} double" for c in FEATURES)
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {columns}")
+
+
+def train(docs: DataFrame, labels: DataFrame, rows: int = COLLECTED_ROWS) -> Trees:
+    """Trees for the probability that a document's ``quality`` label is 1, fitted to all labels.
+
+    Up to ``rows`` labels are collected and fitted at once. More stay in the shared
+    folder, and the trees are fitted where they are stored.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
-    marked = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    if known.count() > rows:
+        # Features are joined, not texts, so that no text is shuffled.
+        folder = new_run_dir(docs.sparkSession, "quality-features")
+        _with_features(docs).join(known, "doc_id").select(F.col("quality").cast("double"), *FEATURES).write.parquet(folder)
+        return fit_spread(docs.sparkSession.read.parquet(folder), FEATURES, "quality", MONOTONE)
+    marked = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     found = with_counts(marked.select(F.struct("doc_id", "quality").alias("key"), "text"), "key")
     data = found.orderBy("key.doc_id").select("key.quality", *COUNTS, *_MORE).collect()
     counts = np.array([r[1:] for r in data], dtype=np.int64).reshape(-1, len(COUNTS + _MORE))

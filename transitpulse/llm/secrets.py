@@ -114,7 +114,8 @@ def scan(
     spark = versions.sparkSession
     rows = _blobs(versions, path, text)
     wanted = F.array(*[F.lit(r.version) for r in rules])
-    spark.createDataFrame([], _LEDGER).write.mode("append").parquet(ledger)
+    # Made without Python, whose workers would stay in memory beside those of the scan.
+    spark.range(0).select(F.from_json(F.lit(None).cast("string"), _LEDGER).alias("row")).select("row.*").write.mode("append").parquet(ledger)
     pending = (
         rows.groupBy("blob")
         .agg(F.min("path").alias("path"))
