@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from transitpulse.operators import bunching, journeys, simplify, zones
+from transitpulse.operators import bunching, journeys, quality, simplify, zones
 from transitpulse.plans import oracles, positions
 from transitpulse.session import new_run_dir
 from tests.compare import duck
@@ -68,6 +68,14 @@ def test_long_lines_are_split_without_a_trace(spark):
     assert kept(40) == kept(100_000) == _keep([r[3:] for r in rows[:600]]) | {1000, 1299}
 
 
+def test_more_points_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 100)
+    points = spark.range(5000).select((F.col("id") % 200).alias("line"), F.col("id").alias("seq"), F.timestamp_seconds("id").alias("updated_at"))
+    points = points.withColumns({"latitude": F.lit(1.0), "longitude": F.lit(1.0)})
+    found = simplify.simplified_lines(points, ["line"], new_run_dir(spark, "lines"))
+    assert found.rdd.getNumPartitions() == 51 and found.count() == 400
+
+
 def _zones(rows):
     """Zones by comparing all fixes of a day."""
     found = []

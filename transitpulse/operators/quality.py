@@ -26,7 +26,7 @@ def _fix_fault():
     )
 
 
-def _tasks(log: DataFrame) -> int:
+def tasks_for(log: DataFrame) -> int:
     """How many tasks share the rows, so that a longer history takes more tasks, not more memory in each."""
     return max(log.count() // TASK_ROWS + 1, log.sparkSession.sparkContext.defaultParallelism)
 
@@ -53,7 +53,7 @@ def check_fixes(log: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFrame:
     :data:`TOP_SPEED_KMH` both from the fix before and to the one after, among
     its fixes without another fault.
     """
-    tasks = _tasks(log)
+    tasks = tasks_for(log)
     # Dealt out first: copies of a row meet in one task, and no task compares all rows that it reads.
     checked = observations(log.repartition(tasks, "seq")).join(_jumps(log, seconds, tasks), "seq", "left")
     return checked.withColumn("reason", F.coalesce(_fix_fault(), F.col("_jump"))).drop("_jump")

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitpulse.operators.quality import tasks_for
+
 TOLERANCE_M = 10.0
 MOST_POINTS = 100_000  # of a part that one task simplifies at once
 EARTH_RADIUS_M = 6_371_000.0
@@ -80,25 +82,28 @@ def _stretches(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[p
         yield pa.Table.from_batches(held)
 
 
-def _split_long(points: DataFrame, line: list[str], tolerance: float, most: int, folder: str) -> DataFrame:
+def _split_long(points: DataFrame, line: list[str], tolerance: float, most: int, folder: str, tasks: int) -> DataFrame:
     """The points with ``part``, none of which has more than ``most`` points; ends are in both parts that they join."""
     spark, key, done, step = points.sparkSession, [*line, "part"], [], 0
     parts = points.select(*line, F.lit("").alias("part"), F.struct(*_POINT).alias("point"))
     while True:
-        ends = parts.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min("point").alias("a"), F.max("point").alias("b"))
-        ends.where(F.col("n") > most).write.parquet(f"{folder}/long-{step}")
-        ends = spark.read.parquet(f"{folder}/long-{step}")
-        if ends.isEmpty():
+        parts.groupBy(*key).count().where(F.col("count") > most).select(*key).write.parquet(f"{folder}/long-{step}")
+        # One row for every ``most`` points at most.
+        long = F.broadcast(spark.read.parquet(f"{folder}/long-{step}"))
+        if long.isEmpty():
             break
-        done.append(parts.join(ends, key, "left_anti"))
-        held, point = parts.join(ends, key), F.col("point")
+        done.append(parts.join(long, key, "left_anti"))
+        # Points of long parts are dealt out one by one, as they are sorted to find the first, last and furthest.
+        dealt, point = parts.join(long, key, "left_semi").repartition(tasks, "point.seq"), F.col("point")
+        dealt.groupBy(*key).agg(F.min("point").alias("a"), F.max("point").alias("b")).write.parquet(f"{folder}/ends-{step}")
+        held = dealt.join(F.broadcast(spark.read.parquet(f"{folder}/ends-{step}")), key)
         # Of points equally far off, the first counts.
         order = F.struct(metres_off(point, F.col("a"), F.col("b")), -F.unix_micros("point.updated_at"), -F.col("point.seq"))
         far = held.groupBy(*key).agg(F.max_by("point", order).alias("far"), F.max(order)["col1"].alias("off"))
         left, right = F.concat("part", F.lit("0")), F.concat("part", F.lit("1"))
         sides = F.when(point < F.col("far"), F.array(left)).when(point > F.col("far"), F.array(right)).otherwise(F.array(left, right))
         only_ends = F.when((point == F.col("a")) | (point == F.col("b")), F.array(left))
-        split = held.join(far, key).select(*line, F.explode(F.when(F.col("off") > tolerance, sides).otherwise(only_ends)).alias("part"), "point")
+        split = held.join(F.broadcast(far), key).select(*line, F.explode(F.when(F.col("off") > tolerance, sides).otherwise(only_ends)).alias("part"), "point")
         split.write.parquet(f"{folder}/parts-{step}")
         parts, step = spark.read.parquet(f"{folder}/parts-{step}"), step + 1
     for rows in done:
@@ -114,15 +119,15 @@ def simplified_lines(points: DataFrame, line: list[str], folder: str, tolerance:
     """
     points.select(*line, *_POINT).write.parquet(f"{folder}/points")
     points = points.sparkSession.read.parquet(f"{folder}/points")
-    key = [*line, "part"]
-    parts = _split_long(points, line, tolerance, most, folder).select(*key, "point.*")
+    key, tasks = [*line, "part"], tasks_for(points)
+    parts = _split_long(points, line, tolerance, most, folder, tasks).select(*key, "point.*")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _stretches(batches, key):
             keep = shaping_points(rows["latitude"].to_numpy(), rows["longitude"].to_numpy(), tolerance)
             yield from rows.filter(pa.array(keep)).combine_chunks().to_batches()
 
-    ordered = parts.repartition(*key).sortWithinPartitions(*key, "updated_at", "seq")
+    ordered = parts.repartition(tasks, *key).sortWithinPartitions(*key, "updated_at", "seq")
     kept = ordered.mapInArrow(run, ordered.schema)
     # Where a line was split, the point is in both parts.
-    return kept.select(*line, "seq", "updated_at", "latitude", "longitude").distinct()
+    return kept.select(*line, "seq", "updated_at", "latitude", "longitude").repartition(tasks, "seq").distinct()
