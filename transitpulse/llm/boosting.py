@@ -176,18 +176,29 @@ def fit_spread(
             held = [np.stack(binned, axis=1).astype(np.uint8).tobytes(), batch[label].to_numpy().astype(np.uint8).tobytes()]
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.binary()) for part in held], ["x", "y"])
 
-    def unpack(row) -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(row.x, dtype=np.uint8).reshape(-1, len(cuts)), np.frombuffer(row.y, dtype=np.uint8)
+    def sums_of(*state) -> np.ndarray:
+        """``_level_sums`` of all blocks; every task returns the sum of its own."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((2 ** state[-2], len(cuts), bins, 2))
+            for batch in batches:
+                for held in zip(batch["x"], batch["y"]):
+                    x, y = (np.frombuffer(part.as_buffer(), dtype=np.uint8) for part in held)
+                    total += _level_sums((x.reshape(-1, len(cuts)), y), *state)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+        # Not as an RDD, whose own Python workers would stay in memory beside those of other steps.
+        parts = blocks.mapInArrow(run, "sums binary").collect()
+        return sum(np.frombuffer(part.sums) for part in parts).reshape(-1, len(cuts), bins, 2) * _UNIT
 
     few = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    blocks = few.select(*columns, label).mapInArrow(pack, "x binary, y binary").rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = few.select(*columns, label).mapInArrow(pack, "x binary, y binary").persist(StorageLevel.MEMORY_AND_DISK)
     binned = _constant(depth, base)  # the model so far, with bins as thresholds
     for _ in range(trees):
         feature, last, value = np.zeros(inner, dtype=np.int64), np.full(inner, np.inf), np.zeros(leaves)
         bounds, totals = {0: (-np.inf, np.inf)}, {}
         for level in range(depth):
-            state = (binned, feature, last, level, bins)
-            sums = blocks.map(lambda block, state=state: _level_sums(block, *state)).reduce(np.add) * _UNIT
+            sums = sums_of(binned, feature, last, level, bins)
             for node, own in enumerate(sums, 2**level - 1):
                 low, high = bounds[node]
                 g, h = own[0].sum(axis=0)

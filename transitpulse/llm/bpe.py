@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitpulse.llm.batches import in_slices
+from transitpulse.llm.batches import in_slices, map_texts
 from transitpulse.session import table_path
 
 SLICE = 1 << 16  # characters normalised and split at once
@@ -251,7 +251,7 @@ def digest_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_texts(rows, run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -276,7 +276,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in carried], *columns], [*carried, *made.names])
 
     rows = docs.select(*carried, F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, T.StructType([*[docs.schema[c] for c in carried], *made.fields]))
+    return map_texts(rows, run, T.StructType([*[docs.schema[c] for c in carried], *made.fields]))
 
 
 def document_tokens(spark: SparkSession, base_dir: str, vocabulary_path: str | None = None) -> DataFrame:

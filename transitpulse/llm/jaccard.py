@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.llm.batches import in_slices
+from transitpulse.llm.batches import in_slices, map_texts
 from transitpulse.llm.ids import document_key
 from transitpulse.llm.tallies import seen, tally
 from transitpulse.llm.words import mix, shingle_set
@@ -95,7 +95,7 @@ def _signatures(bodies: DataFrame, width: int, alike: Fraction, levels: np.ndarr
                 ["doc_id", "n", "digest", "parts", "pivots"],
             )
 
-    return bodies.mapInArrow(run, "doc_id long, n long, digest binary, parts array<int>, pivots array<long>")
+    return map_texts(bodies, run, "doc_id long, n long, digest binary, parts array<int>, pivots array<long>")
 
 
 def _linked(common: Column, size_a: Column, size_b: Column, alike: Fraction) -> Column:
@@ -131,7 +131,7 @@ def _links(pairs: DataFrame, signatures: DataFrame, bodies: DataFrame, width: in
             sets = [shingle_set(text.as_py(), width).view(np.int64) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], _lists(sets, pa.int64())], ["doc_id", "found"])
 
-    bodies.mapInArrow(run, "doc_id long, found array<long>").write.parquet(f"{folder}/sets")
+    map_texts(bodies, run, "doc_id long, found array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets").dropDuplicates(["doc_id"])
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("found").alias(f"found_{x}"))
     common = F.size(F.array_intersect("found_a", "found_b"))

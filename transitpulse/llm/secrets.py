@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.llm.batches import in_slices
+from transitpulse.llm.batches import in_slices, map_texts
 from transitpulse.session import job_dir, table_path
 
 
@@ -124,9 +124,8 @@ def scan(
         .where(F.size("versions") > 0)
     )
     same_row = F.col("path").eqNullSafe(F.col("due_path")) & (F.col("blob") == F.col("due_blob"))
-    rows.join(pending, same_row).select("blob", "versions", "text").mapInArrow(_scan(rules), _LEDGER).write.mode(
-        "append"
-    ).parquet(ledger)
+    due = rows.join(pending, same_row).select("blob", "versions", "text")
+    map_texts(due, _scan(rules), _LEDGER).write.mode("append").parquet(ledger)
 
     order = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.version, i)])
     kinds = F.array(*[F.lit(r.kind) for r in rules])

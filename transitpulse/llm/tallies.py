@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from transitpulse.llm.batches import map_texts
+
 _CHUNK = 1 << 14
 _ROWS = "chunk int, part binary"
 
@@ -41,7 +43,7 @@ def _gather(rows: DataFrame, buckets_of, bits: int, kind: type, combine: np.ufun
         yield from _rows(total)
 
     result = np.zeros(1 << bits, dtype=kind).reshape(shape)
-    for row in rows.mapInArrow(fill, _ROWS).repartition("chunk").mapInArrow(merge, _ROWS).toLocalIterator():
+    for row in map_texts(rows, fill, _ROWS).repartition("chunk").mapInArrow(merge, _ROWS).toLocalIterator():
         combine(result[row.chunk], np.frombuffer(row.part, dtype=kind), out=result[row.chunk])
     return result.reshape(-1)
 
